@@ -24,17 +24,17 @@ QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 def rank_pair_z_scores(stats: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """z of the rps gap between bidders 1..max_gap ranks apart in each (level, date, cohort)."""
     w = Window.partitionBy("config_level", "date", *COHORT_DIMS).orderBy("rn")
-    leads = []
+    lead_cols = {}
     for g in range(1, max_gap + 1):
-        leads.append(
-            F.struct(
-                F.lit(g).alias("gap"),
-                F.lead("rn", g).over(w).alias("rn2"),
-                F.lead("rps", g).over(w).alias("rps2"),
-                F.lead("rps_std", g).over(w).alias("std2"),
-            )
-        )
-    pairs = stats.select("config_level", "rn", "rps", "rps_std", F.explode(F.array(*leads)).alias("p")).where(
+        lead_cols[f"_rn{g}"] = F.lead("rn", g).over(w)
+        lead_cols[f"_rps{g}"] = F.lead("rps", g).over(w)
+        lead_cols[f"_std{g}"] = F.lead("rps_std", g).over(w)
+    with_leads = stats.withColumns(lead_cols)
+    leads = [
+        F.struct(F.col(f"_rn{g}").alias("rn2"), F.col(f"_rps{g}").alias("rps2"), F.col(f"_std{g}").alias("std2"))
+        for g in range(1, max_gap + 1)
+    ]
+    pairs = with_leads.select("config_level", "rn", "rps", "rps_std", F.explode(F.array(*leads)).alias("p")).where(
         F.col("p.rn2").isNotNull()
     )
     pairs = pairs.where(
