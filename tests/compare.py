@@ -82,3 +82,25 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     if bad.any():
         i = int(np.argmax(bad))
         raise AssertionError(f"row {i} differs:\nspark  {gs.iloc[i].to_dict()}\nduckdb {ws.iloc[i].to_dict()}")
+
+
+def assert_same_frames(left, right) -> None:
+    """Two Spark DataFrames hold the same multiset of rows (floats within tolerance)."""
+    a, b = left.toPandas(), right.select(*left.columns).toPandas()
+    cols = list(a.columns)
+    g, gnum = normalize(a, cols)
+    w, wnum = normalize(b, cols)
+    assert len(g) == len(w), (len(g), len(w))
+    numeric = sorted(set(gnum) | set(wnum))
+    gs = g.assign(_k=_row_keys(g, numeric)).sort_values("_k").reset_index(drop=True)
+    ws = w.assign(_k=_row_keys(w, numeric)).sort_values("_k").reset_index(drop=True)
+    bad = np.zeros(len(gs), dtype=bool)
+    for c in cols:
+        if c in numeric:
+            x, y = gs[c].astype(float).values, ws[c].astype(float).values
+            bad |= ~((np.isnan(x) & np.isnan(y)) | np.isclose(x, y, rtol=1e-7, atol=1e-12))
+        else:
+            bad |= gs[c].astype(str).values != ws[c].astype(str).values
+    if bad.any():
+        i = int(np.argmax(bad))
+        raise AssertionError(f"row {i} differs:\nleft  {gs.iloc[i].to_dict()}\nright {ws.iloc[i].to_dict()}")
