@@ -84,10 +84,17 @@ def session_devices(page_hits: DataFrame, device_rules: DataFrame) -> DataFrame:
     return classify_devices(per_session, device_rules).select("session_id", "device_class", "os", "device_category")
 
 
-def parse_auction_rows(auctions: DataFrame, suffixes: DataFrame) -> DataFrame:
+def auction_hosts(auctions: DataFrame) -> DataFrame:
+    """The page host of each auction row (one column, ``host``)."""
+    return auctions.select(url_host("page_url").alias("host"))
+
+
+def parse_auction_rows(auctions: DataFrame, suffixes: DataFrame, domains: DataFrame | None = None) -> DataFrame:
     """Auctions qualifying as experiment or traffic rows, with both qualification flags.
 
-    Keeps ``partition_date`` so staged copies can be tracked by ingestion date.
+    ``domains`` is a (host, domain) map; when omitted it is derived from the
+    same rows.  Keeps ``partition_date`` so staged copies can be tracked by
+    ingestion date.
     """
     rows = auctions.select(
         event_ts("server_time").alias("ts"),
@@ -100,7 +107,8 @@ def parse_auction_rows(auctions: DataFrame, suffixes: DataFrame) -> DataFrame:
         has_required_tags("kvps", MODE_KEYS["traffic"]).alias("is_traffic"),
         "partition_date",
     ).where(F.col("is_experiment") | F.col("is_traffic"))
-    domains = host_domains(rows, suffixes)
+    if domains is None:
+        domains = host_domains(rows, suffixes)
     return rows.join(domains, "host", "left").select(
         "ts", "date", "placement_id", "country_code", "domain", *CONTROL_KEYS,
         "is_experiment", "is_traffic", "partition_date",
@@ -120,24 +128,32 @@ def parsed_auctions(auctions: DataFrame, suffixes: DataFrame, mode: str) -> Data
     return select_mode(parse_auction_rows(auctions, suffixes), mode)
 
 
-def auction_cohorts(parsed: DataFrame, devices: DataFrame, rtt_bands: DataFrame) -> DataFrame:
-    """Parsed auctions with the session's device category and the round-trip-time category."""
+def with_device_and_rtt(rows: DataFrame, devices: DataFrame, rtt_bands: DataFrame) -> DataFrame:
+    """Adds the session's device category ('unknown' if none) and the round-trip-time category."""
     dev = devices.select(F.col("session_id").alias("fs_session_id"), F.col("device_category"))
-    with_dev = parsed.join(dev, "fs_session_id", "left").withColumn(
+    with_dev = rows.join(dev, "fs_session_id", "left").withColumn(
         "device_category", F.coalesce(F.col("device_category"), F.lit(UNKNOWN))
     )
-    with_rtt = classify_rtt(with_dev.withColumn("rtt", parse_rtt("floors_rtt")), rtt_bands)
-    return with_rtt.select(
+    return classify_rtt(with_dev.withColumn("rtt", parse_rtt("floors_rtt")), rtt_bands)
+
+
+def auction_cohorts(parsed: DataFrame, devices: DataFrame, rtt_bands: DataFrame) -> DataFrame:
+    """Parsed auctions with the session's device category and the round-trip-time category."""
+    return with_device_and_rtt(parsed, devices, rtt_bands).select(
         "ts", "date", "placement_id", "country_code", "domain", "fs_auction_id", "fs_clientservermask",
         "fs_testgroup", "fs_session_id", "rtt", "device_category", "rtt_category",
     )
 
 
-def auction_wins(experiment_cohorts: DataFrame, wins: DataFrame, how: str = "inner") -> DataFrame:
-    """Experiment-group auctions paired with their winning bids on auction id and placement."""
+PAIR_COLUMNS = (
+    "ts", "date", "placement_id", "country_code", "domain", "fs_auction_id", "fs_clientservermask",
+    "fs_session_id", "device_category", "rtt_category", "bidder", "cpm",
+)
+
+
+def _join_wins(auctions: DataFrame, wins: DataFrame, how: str) -> DataFrame:
     if how not in ("inner", "left"):
         raise ValueError("join kind must be 'inner' or 'left'")
-    auctions = experiment_cohorts.where(F.col("fs_testgroup") == EXPERIMENT_GROUP)
     w = wins.select(
         F.col("auction_id").alias("_win_auction"),
         F.col("placement_id").alias("_win_placement"),
@@ -145,10 +161,26 @@ def auction_wins(experiment_cohorts: DataFrame, wins: DataFrame, how: str = "inn
         "cpm",
     )
     cond = (F.col("fs_auction_id") == F.col("_win_auction")) & (F.col("placement_id") == F.col("_win_placement"))
-    return auctions.join(w, cond, how).select(
-        "ts", "date", "placement_id", "country_code", "domain", "fs_auction_id", "fs_clientservermask",
-        "fs_session_id", "device_category", "rtt_category", "bidder", "cpm",
-    )
+    return auctions.join(w, cond, how).drop("_win_auction", "_win_placement")
+
+
+def auction_wins(experiment_cohorts: DataFrame, wins: DataFrame, how: str = "inner") -> DataFrame:
+    """Experiment-group auctions paired with their winning bids on auction id and placement."""
+    auctions = experiment_cohorts.where(F.col("fs_testgroup") == EXPERIMENT_GROUP)
+    return _join_wins(auctions, wins, how).select(*PAIR_COLUMNS)
+
+
+def experiment_pairs(parsed_experiment: DataFrame, wins: DataFrame, devices: DataFrame, rtt_bands: DataFrame,
+                     how: str = "inner") -> DataFrame:
+    """The rows of ``auction_wins``, joining wins before devices.
+
+    Joining on the auction id first shrinks the rows before the session-keyed
+    device join, and leaves them partitioned by session for the session
+    aggregation that follows.
+    """
+    auctions = parsed_experiment.where(F.col("fs_testgroup") == EXPERIMENT_GROUP)
+    paired = _join_wins(auctions, wins, how)
+    return with_device_and_rtt(paired, devices, rtt_bands).select(*PAIR_COLUMNS)
 
 
 def experiment_sessions(pairs: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

@@ -21,6 +21,7 @@ from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
 from stackrank.operators.hierarchy import DAILY_LEVELS, level_moments
+from stackrank.functions.domains import host_domains
 from stackrank.plans.params import CONFIG_THRESHOLDS, DEFAULT_BIDDER_COUNT, EVAL_THRESHOLDS, FactWindow, Thresholds
 from stackrank.sources.sinks import Workspace
 from stackrank.sources.tables import EventSources
@@ -62,10 +63,23 @@ class Study:
     def wins_window(self) -> DataFrame:
         return self.src.wins(self.window.first, self.window.scan_last)
 
+    def host_domains(self) -> DataFrame:
+        """Registered domain of every host in the window (small: one row per host)."""
+        w = self.window
+        return self.ws.materialize(
+            "host_domains", w.key,
+            lambda: host_domains(ses.auction_hosts(self.src.auctions(w.first, w.scan_last)),
+                                 self.lookup("domain_suffixes")),
+        )
+
     def parsed_rows(self) -> DataFrame:
-        """Window auctions qualifying for either mode, with their flags."""
+        """Window auctions qualifying for either mode, with their flags (stored once per window)."""
         w = self.window
-        return ses.parse_auction_rows(self.src.auctions(w.first, w.scan_last), self.lookup("domain_suffixes"))
+        return self.ws.materialize(
+            "parsed_auctions", w.key,
+            lambda: ses.parse_auction_rows(self.src.auctions(w.first, w.scan_last), self.lookup("domain_suffixes"),
+                                           self.host_domains()),
+        )
 
     def devices(self) -> DataFrame:
         return ses.session_devices(self.hits_window(), self.lookup("device_rules"))
@@ -77,7 +91,8 @@ class Study:
         return ses.auction_cohorts(self.parsed(mode), self.devices(), self.lookup("rtt_bands"))
 
     def pairs(self) -> DataFrame:
-        return ses.auction_wins(self.cohorts("experiment"), self.wins_window(), self.join_kind)
+        return ses.experiment_pairs(self.parsed("experiment"), self.wins_window(), self.devices(),
+                                    self.lookup("rtt_bands"), self.join_kind)
 
     # -- daily tables -----------------------------------------------------
     def sessions(self) -> DataFrame:

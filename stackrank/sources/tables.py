@@ -41,6 +41,9 @@ RAW_SCHEMAS = {
 # the largest lookup in practice, has well under this many entries.
 BROADCAST_MAX_ROWS = 200_000
 
+# Row-count checks already made, per lookup path, for this process.
+_CHECKED: dict[str, bool] = {}
+
 
 class EventSources:
     """Readers for one folder of event tables and lookups."""
@@ -74,7 +77,10 @@ class EventSources:
     def lookup(self, name: str) -> DataFrame:
         """A lookup table, broadcast when its checked row count is within the bound."""
         if name not in self._lookups:
-            df = self.spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(self.path(name))
-            bounded = df.limit(self.broadcast_max_rows + 1).count() <= self.broadcast_max_rows
-            self._lookups[name] = F.broadcast(df) if bounded else df
+            path = self.path(name)
+            df = self.spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(path)
+            key = f"{path}#{self.broadcast_max_rows}"
+            if key not in _CHECKED:
+                _CHECKED[key] = df.limit(self.broadcast_max_rows + 1).count() <= self.broadcast_max_rows
+            self._lookups[name] = F.broadcast(df) if _CHECKED[key] else df
         return self._lookups[name]
