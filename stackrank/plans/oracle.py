@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED = {"sample_chain"}
+SHARED = {"sample_chain", "sample_scoring", "sample_periods"}
 
 
 def _load(name: str) -> str:

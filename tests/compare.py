@@ -20,9 +20,21 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _element(x) -> str:
+    if x is None:
+        return ""
+    if hasattr(x, "asDict"):
+        x = x.asDict()
+    if isinstance(x, dict):
+        return "(" + ";".join(_element(v) for v in x.values()) + ")"
+    if isinstance(x, float):
+        return f"{x:.9g}"
+    return str(x)
+
+
 def _norm_value(v):
     if isinstance(v, (list, tuple, np.ndarray)):
-        return ",".join("" if x is None else str(x) for x in v)
+        return ",".join(_element(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
         return None
     if isinstance(v, pd.Timestamp):
@@ -56,6 +68,15 @@ def _row_keys(d: pd.DataFrame, numeric: list[str]) -> pd.Series:
     return parts.astype(str).apply(lambda r: "|".join(r), axis=1)
 
 
+def _sorted(d: pd.DataFrame, numeric: list[str]) -> pd.DataFrame:
+    """Rows ordered by their rounded key, then by the exact numeric values."""
+    keyed = d.assign(_k=_row_keys(d, numeric))
+    for c in numeric:
+        keyed[f"_n_{c}"] = keyed[c].map(lambda v: np.inf if v is None or np.isnan(v) else v)
+    order = ["_k", *[f"_n_{c}" for c in numeric]]
+    return keyed.sort_values(order).drop(columns=[f"_n_{c}" for c in numeric]).reset_index(drop=True)
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     got = spark_df.toPandas()
     want = duckdb_result(tables_dir, sql)
@@ -68,8 +89,8 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     for c in numeric:
         for d in (g, w):
             d[c] = d[c].map(lambda v: None if v is None else float(v))
-    gs = g.assign(_k=_row_keys(g, numeric)).sort_values("_k").reset_index(drop=True)
-    ws = w.assign(_k=_row_keys(w, numeric)).sort_values("_k").reset_index(drop=True)
+    gs = _sorted(g, numeric)
+    ws = _sorted(w, numeric)
     other = [c for c in cols if c not in numeric]
     bad = np.zeros(len(gs), dtype=bool)
     for c in other:
@@ -92,8 +113,8 @@ def assert_same_frames(left, right) -> None:
     w, wnum = normalize(b, cols)
     assert len(g) == len(w), (len(g), len(w))
     numeric = sorted(set(gnum) | set(wnum))
-    gs = g.assign(_k=_row_keys(g, numeric)).sort_values("_k").reset_index(drop=True)
-    ws = w.assign(_k=_row_keys(w, numeric)).sort_values("_k").reset_index(drop=True)
+    gs = _sorted(g, numeric)
+    ws = _sorted(w, numeric)
     bad = np.zeros(len(gs), dtype=bool)
     for c in cols:
         if c in numeric:
