@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stackrank.operators import consolidation as cons
 from stackrank.operators import diagnostics as diag
+from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
 from stackrank.plans.params import FactWindow, Thresholds
@@ -188,15 +190,26 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
     store.replace_dates("facts_inner", day.facts().select(*FACT_COLUMNS))
     store.replace_dates("traffic", day.traffic())
 
-    facts = store.read("facts_inner", day.facts())
-    learn = StoredFactsStudy(spark, tables_dir, window, facts,
+    stored = store.read("facts_inner", day.facts())
+    earliest = stored.agg(F.min("date")).scalar()
+    # With N = 1 a day's stats need only that day's facts; longer smoothing reads the history up to d.
+    history = stored.where(F.col("date") == F.lit(d)) if days_smoothing == 1 else stored.where(F.col("date") <= F.lit(d))
+    learn = StoredFactsStudy(spark, tables_dir, window, history,
                              work_dir=store.path(f"_increment/{window.key}/learn"))
     on_d = F.col("date") == F.lit(d)
-    stats = learn.stats(days_smoothing, thresholds)
-    store.replace_dates("stats", stats.where(on_d))
-    store.replace_dates("profiles", learn.profiles(days_smoothing, thresholds).where(on_d))
-    store.replace_dates("configs", learn.configs(days_smoothing, thresholds, bidder_count).where(on_d))
-    consolidated = learn.consolidated(days_smoothing, thresholds, bidder_count).where(on_d)
+
+    def day_stats():
+        smoothed = learn.smoothed(days_smoothing).where(on_d)
+        return rk.bidder_stats(smoothed, earliest, d, days_smoothing, thresholds.min_one, thresholds.min_all)
+
+    stats = learn.ws.materialize("stats", f"{window.key}_N{days_smoothing}_{thresholds.key}", day_stats,
+                                 ["config_level"])
+    store.replace_dates("stats", stats)
+    store.replace_dates("profiles", rk.bidder_profiles(stats))
+    store.replace_dates("configs", rk.top_k_configs(stats, bidder_count))
+    strings = learn.ws.materialize("config_strings", f"{window.key}_N{days_smoothing}_{thresholds.key}_K{bidder_count}",
+                                   lambda: rk.config_strings(stats, bidder_count), ["config_level"])
+    consolidated = cons.consolidate_configs(strings, learn.lookup("continents"))
     store.replace_dates("consolidated", consolidated)
     return store.read("consolidated", consolidated, d, d)
 
