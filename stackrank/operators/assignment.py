@@ -45,12 +45,32 @@ def _finish(df: DataFrame) -> DataFrame:
     return df.select(*ASSIGNMENT_COLUMNS)
 
 
+def with_lags(rows: DataFrame, lags) -> DataFrame:
+    """One copy of each row per lag, with ``days_match`` and ``date_config`` = date - lag."""
+    return rows.withColumn("days_match", F.explode(F.array(*[F.lit(int(x)) for x in lags]))).withColumn(
+        "date_config", F.date_sub(F.col("date"), F.col("days_match"))
+    )
+
+
+def lookup_daily(rows: DataFrame, configs: DataFrame, order=(7, 6, 5, 4, 3, 2, 1, 0)) -> DataFrame:
+    """Most specific daily config of ``date_config`` for rows carrying the cohort dimensions."""
+    return fallback_lookup(rows, configs, level_steps(DAILY_LEVELS, order, ("date_config", "date")), ["bidders"])
+
+
+def lookup_consolidated(rows: DataFrame, consolidated: DataFrame) -> DataFrame:
+    """Lookup in the consolidated table without continent: 7, 6, 5, 4, 3, then 1 or 2 by country, then 0."""
+    date_pair = ("date_config", "date")
+    steps = [([lvl], [date_pair, *[(d, d) for d in CONSOLIDATED_LEVELS[lvl]]]) for lvl in (7, 6, 5, 4, 3)]
+    steps.append(([1, 2], [date_pair, ("country_code", "country_code")]))
+    steps.append(([0], [date_pair]))
+    return fallback_lookup(rows, consolidated, steps, ["bidders"])
+
+
 def assign_daily(traffic: DataFrame, continents: DataFrame, configs: DataFrame, days_match: int,
                  order=(7, 6, 5, 4, 3, 2, 1, 0)) -> DataFrame:
     """Config of the most specific level learned exactly ``days_match`` days before each traffic date."""
     rows = mapped_traffic(traffic, continents).withColumn("date_config", F.date_sub(F.col("date"), days_match))
-    steps = level_steps(DAILY_LEVELS, order, ("date_config", "date"))
-    return _finish(fallback_lookup(rows, configs, steps, ["bidders"]))
+    return _finish(lookup_daily(rows, configs, order))
 
 
 def assign_coarse(traffic: DataFrame, continents: DataFrame, configs: DataFrame, days_match: int) -> DataFrame:
@@ -61,11 +81,7 @@ def assign_coarse(traffic: DataFrame, continents: DataFrame, configs: DataFrame,
 def assign_consolidated(traffic: DataFrame, continents: DataFrame, consolidated: DataFrame, days_match: int) -> DataFrame:
     """Lookup in the consolidated table without continent: 7, 6, 5, 4, 3, then 1 or 2 by country, then 0."""
     rows = mapped_traffic(traffic, continents).withColumn("date_config", F.date_sub(F.col("date"), days_match))
-    date_pair = ("date_config", "date")
-    steps = [([lvl], [date_pair, *[(d, d) for d in CONSOLIDATED_LEVELS[lvl]]]) for lvl in (7, 6, 5, 4, 3)]
-    steps.append(([1, 2], [date_pair, ("country_code", "country_code")]))
-    steps.append(([0], [date_pair]))
-    return _finish(fallback_lookup(rows, consolidated, steps, ["bidders"]))
+    return _finish(lookup_consolidated(rows, consolidated))
 
 
 def assign_consolidated_by_continent(traffic: DataFrame, continents: DataFrame, consolidated: DataFrame, days_match: int) -> DataFrame:

@@ -21,15 +21,17 @@ REVENUE_COLUMNS = (
 )
 
 
-def expected_revenue(assignments: DataFrame, profiles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Expected revenue of each assigned cohort from the rps its bidders earned that day."""
-    rows = assignments.select(*carry, "date", "geo_continent", "country_code", "domain", "device_category",
-                              "rtt_category", "session_count", "bidders")
+def attach_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Adds ``bidder_rps`` and ``profile_level``: the most specific profile of the row's traffic date."""
     steps = level_steps(DAILY_LEVELS, (7, 6, 5, 4, 3, 2, 1, 0), ("date", "date"))
-    scored = fallback_lookup(rows, profiles, steps, ["bidder_rps"], out_level="profile_level")
+    return fallback_lookup(rows, profiles, steps, ["bidder_rps"], out_level="profile_level")
+
+
+def score_rows(scored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Revenue of rows holding ``bidders`` and ``bidder_rps``; rows with no contribution are dropped."""
     matched = F.filter("bidder_rps", lambda e: F.array_contains(F.col("bidders"), e["bidder"]))
     sessions = F.col("session_count")
-    out = scored.withColumn("_m", matched).where(F.size("_m") > 0).select(
+    return scored.withColumn("_m", matched).where(F.size("_m") > 0).select(
         *carry,
         "date", "geo_continent", "country_code", "domain", "device_category", "rtt_category",
         F.aggregate("_m", F.lit(0.0), lambda acc, e: acc + e["rps"]).alias("rps_sum"),
@@ -39,7 +41,13 @@ def expected_revenue(assignments: DataFrame, profiles: DataFrame, carry: Sequenc
         sessions.alias("session_count_min"),
         sessions.alias("session_count_max"),
     )
-    return out
+
+
+def expected_revenue(assignments: DataFrame, profiles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Expected revenue of each assigned cohort from the rps its bidders earned that day."""
+    rows = assignments.select(*carry, "date", "geo_continent", "country_code", "domain", "device_category",
+                              "rtt_category", "session_count", "bidders")
+    return score_rows(attach_profiles(rows, profiles), carry)
 
 
 def daily_revenue(revenue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,7 @@ from stackrank.plans.queries import (
 )
 from stackrank.plans.study import StagedStudy, StoredFactsStudy, Study
 from stackrank.sources.sinks import (
-    Workspace, append_table, export_csv, read_table, replace_partitions, try_read,
+    Workspace, append_table, export_csv, read_table, replace_partitions, tag, try_read,
 )
 from stackrank.sources.tables import EventSources
 
@@ -237,32 +237,33 @@ def strategy_backtest_grid(spark: SparkSession, tables_dir: str, window: FactWin
     study = Study(spark, tables_dir, window)
     out = out_dir or study.ws.path("reports/backtest_grid")
     evals = list(eval_pairs) if eval_pairs is not None else list(config_pairs)
+    grid_key = tag(
+        study.wkey, "K", *bidder_counts, "th", *[p.key for p in config_pairs], "N", *smoothing, "lag", *lags,
+        "ev", *[p.key for p in evals], "coarse" if with_coarse else "",
+    )
     results = []
     for ev in evals:
         for k in bidder_counts:
             series, names = [], []
+            daily_kinds = ("daily", "consolidated", "coarse_daily") if with_coarse else ("daily", "consolidated")
             for th in config_pairs:
                 for n in smoothing:
-                    for lag in lags:
-                        for strategy in ("daily", "consolidated"):
-                            s = _series(study, strategy, strategy, n, lag, th, k, ev)
-                            series.append(s)
-                            names.append(strategy_name(strategy, n, lag, th))
+                    for strategy in daily_kinds:
+                        scored = study.scored_lags(strategy, lags, n, th, k, ev)
+                        name = F.concat_ws("_", F.lit(strategy), F.lit(n), F.col("days_match"),
+                                           F.lit(th.min_all), F.lit(th.min_one))
+                        series.append(scored.groupBy("days_match", "date").agg(F.sum("revenue").alias("revenue"))
+                                      .select(name.alias("strategy"), "date", "revenue"))
+                        names.extend(strategy_name(strategy, n, lag, th) for lag in lags)
             series.append(_series(study, "week", "week", 1, 0, config_pairs[0], k, ev))
             names.append("week")
-            if with_coarse:
-                for th in config_pairs:
-                    for n in smoothing:
-                        for lag in lags:
-                            series.append(_series(study, "coarse_daily", "coarse_daily", n, lag, th, k, ev))
-                            names.append(strategy_name("coarse_daily", n, lag, th))
             union = series[0]
             for s in series[1:]:
                 union = union.unionByName(s)
-            tag = f"eval{ev.key}_K{k}"
-            stored = study.ws.materialize("grid_series", f"{study.wkey}_{tag}", lambda u=union: u, ["strategy"])
+            part = f"eval{ev.key}_K{k}"
+            stored = study.ws.materialize("grid_series", f"{grid_key}_{part}", lambda u=union: u, ["strategy"])
             table = rev.revenue_table(stored, names)
-            export_csv(rev.revenue_wide(stored, names).orderBy("date"), f"{out}/revenue_{tag}")
+            export_csv(rev.revenue_wide(stored, names).orderBy("date"), f"{out}/revenue_{part}")
             base_pair = ev if ev in config_pairs else config_pairs[0]
             baseline = strategy_name("daily", 1, 1, base_pair)
             up = rev.strategy_uplift(table, baseline)
@@ -275,7 +276,7 @@ def strategy_backtest_grid(spark: SparkSession, tables_dir: str, window: FactWin
     grid = results[0]
     for r in results[1:]:
         grid = grid.unionByName(r)
-    stored = study.ws.materialize("grid_uplift", study.wkey, lambda: grid)
+    stored = study.ws.materialize("grid_uplift", grid_key, lambda: grid)
     wide = stored.groupBy("eval_min_all", "eval_min_one", "strategy").pivot(
         "bidder_count", list(bidder_counts)).agg(F.first("uplift_pct"))
     export_csv(wide, f"{out}/uplift")

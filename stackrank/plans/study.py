@@ -227,6 +227,37 @@ class Study:
             ["date"],
         )
 
+    def scored_lags(self, strategy: str, lags: Sequence[int], days_smoothing: int = 1,
+                    thresholds: Thresholds = CONFIG_THRESHOLDS, bidder_count: int = DEFAULT_BIDDER_COUNT,
+                    eval_thresholds: Thresholds = EVAL_THRESHOLDS) -> DataFrame:
+        """Assignment and cohort revenue of a daily strategy for several lags in one pass.
+
+        Profiles depend only on the traffic date, so they are attached once per
+        traffic row; rows then fan out by lag for the config lookup.  Stored
+        partitioned by ``days_match``.
+        """
+        lag_key = "-".join(str(x) for x in lags)
+        key = (f"{self.wkey}_{strategy}_N{days_smoothing}_{thresholds.key}_K{bidder_count}_lags{lag_key}"
+               f"_eval{eval_thresholds.key}")
+        carry = ("days_match", "date_config", "config_level", "bidders", "session_count")
+
+        def build():
+            args = (days_smoothing, thresholds, bidder_count)
+            rows = asg.mapped_traffic(self.traffic(), self.lookup("continents"))
+            profiled = rev.attach_profiles(rows, self.profiles(1, eval_thresholds))
+            fanned = asg.with_lags(profiled, lags)
+            if strategy == "daily":
+                assigned = asg.lookup_daily(fanned, self.configs(*args))
+            elif strategy == "coarse_daily":
+                assigned = asg.lookup_daily(fanned, self.configs(*args), order=(1, 0))
+            elif strategy == "consolidated":
+                assigned = asg.lookup_consolidated(fanned, self.consolidated(*args))
+            else:
+                raise ValueError(f"unknown daily strategy {strategy!r}")
+            return rev.score_rows(assigned, carry)
+
+        return self.ws.materialize("cohort_revenue_lags", key, build, ["days_match"])
+
     # -- periodic baselines ----------------------------------------------------
     def periodic_configs(self, period: str, bidder_count: int = DEFAULT_BIDDER_COUNT) -> DataFrame:
         key = f"{self.wkey}_{period}_K{bidder_count}"
