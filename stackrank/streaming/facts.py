@@ -1,13 +1,21 @@
 """Structured Streaming upkeep of the bidder-day fact table and daily cohort traffic.
 
 The raw tables are read as file streams with declared schemas and unioned
-into one tagged stream.  Each micro-batch is appended to per-source bronze
-tables under a folder named by its batch id, so a replayed batch after a
-restart overwrites its own rows instead of adding them twice.  The daily table
-is then recomputed from the bronze rows with the batch logic (sessions are
-whole only once all their rows are known, so late rows can move a session to
-another cohort or date), and only the date partitions whose rows changed are
-replaced in the target table.  Progress lives in the stream's checkpoint.
+into one tagged stream.  Each micro-batch:
+
+1. parses its auctions and appends every source's rows to bronze tables under
+   a folder named by the batch id (a replayed batch overwrites its own rows);
+2. finds the sessions it touches: session ids of new auctions and page views,
+   and of the stored auctions that new wins belong to;
+3. rebuilds only those sessions from the bronze rows (sessions are independent
+   of each other, so this equals a full rebuild for them);
+4. rewrites the date partitions those sessions occupied before or occupy now,
+   in the stored session table and in the daily target table.
+
+Late rows that move a session to another cohort or date therefore move it
+exactly once.  The touched dates are recorded per batch before any table
+changes, so a batch replayed after a failure repairs the same dates.  Stream
+progress lives in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,120 +24,210 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stackrank.operators import sessions as ses
-from stackrank.plans.params import FactWindow
-from stackrank.plans.study import StagedStudy
 from stackrank.sources.sinks import Workspace, read_table, replace_partitions, replace_table, try_read
 from stackrank.sources.tables import RAW_SCHEMAS, EventSources
 
-FACT_KEY = ("date", "bidder", "status", "country_code", "domain", "device_category", "rtt_category")
-TRAFFIC_KEY = ("country_code", "domain", "rtt_category", "device_category", "date")
-# Sessions are dated inside this span; it bounds the batch recomputation window.
-EVENT_SPAN = (dt.date(1970, 1, 2), dt.date(2999, 12, 30))
-
-
-def raw_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files named ``<name>.parquet`` in ``tables_dir`` (or below it) as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+FACT_COLUMNS = ("date", "bidder", "status", "country_code", "domain", "device_category", "rtt_category",
+                "session_count", "revenue", "revenue_sq", "wins")
+TRAFFIC_COLUMNS = ("country_code", "domain", "rtt_category", "device_category", "date", "session_count")
+# Sessions of any date are kept; the stream has no window.
+ALL_DATES = (dt.date(1900, 1, 1), dt.date(2999, 12, 31))
+READY_SCHEMA = T.StructType([T.StructField("mode", T.StringType())])
+
+
+def raw_stream(spark: SparkSession, stream_dir: str, name: str, file_glob: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files matching ``file_glob`` (default ``<name>.parquet``) anywhere below ``stream_dir`` as a stream."""
+    reader = (
+        spark.readStream.schema(RAW_SCHEMAS[name])
+        .option("pathGlobFilter", file_glob or f"{name}.parquet")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(stream_dir)
+
+
+def _schema(spark: SparkSession, ddl: str) -> T.StructType:
+    return spark.createDataFrame([], ddl).schema
+
 
+class SessionUpkeep:
+    """Keeps a date-partitioned daily table current from streamed raw rows."""
 
-def _tagged(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("_source", F.lit(name))
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str, kind: str):
+        if kind not in ("facts", "traffic"):
+            raise ValueError("kind must be 'facts' or 'traffic'")
+        self.spark, self.root, self.kind = spark, root.rstrip("/"), kind
+        self.src = EventSources(spark, tables_dir)
+        self.sources = ("auction_events", "bid_wins", "page_hits") if kind == "facts" else ("auction_events", "page_hits")
 
+    # -- paths ------------------------------------------------------------------
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-class _Upkeep:
-    def __init__(self, spark, tables_dir, root, target, sources, key, build):
-        self.spark, self.tables_dir, self.root = spark, tables_dir, root
-        self.target, self.sources, self.key, self.build = target, sources, key, build
+    @property
+    def target(self) -> str:
+        return self.path(self.kind)
 
-    def bronze(self, name: str) -> str:
-        return f"{self.root}/bronze/{name}"
+    # -- bronze -------------------------------------------------------------------
+    def _parsed_schema(self):
+        empty = self.spark.createDataFrame([], RAW_SCHEMAS["auction_events"])
+        return ses.parse_auction_rows(empty, self.src.lookup("domain_suffixes")).schema
+
+    def bronze(self, name: str) -> DataFrame:
+        schema = self._parsed_schema() if name == "auction_events" else _schema(self.spark, RAW_SCHEMAS[name])
+        df = try_read(self.spark, self.path(f"bronze/{name}"), schema)
+        return df if df is not None else self.spark.createDataFrame([], schema)
+
+    def _append_bronze(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        new = {}
+        for name in self.sources:
+            cols = _schema(self.spark, RAW_SCHEMAS[name]).fieldNames()
+            rows = batch.where(F.col("_source") == name).select(*cols)
+            if name == "auction_events":
+                rows = ses.parse_auction_rows(rows, self.src.lookup("domain_suffixes"))
+            path = self.path(f"bronze/{name}/batch_id={batch_id}")
+            replace_table(rows, path)
+            new[name] = read_table(self.spark, path, like=rows)
+        return new
+
+    # -- sessions -----------------------------------------------------------------
+    def touched_sessions(self, new: dict[str, DataFrame]) -> DataFrame:
+        ids = [new["auction_events"].select(F.col("fs_session_id").alias("sid"))]
+        if "page_hits" in new:
+            ids.append(new["page_hits"].where(F.col("session_id").isNotNull()).select(F.col("session_id").alias("sid")))
+        if "bid_wins" in new:
+            wins = new["bid_wins"].select(F.col("auction_id").alias("_aid"), F.col("placement_id").alias("_pid"))
+            won = self.bronze("auction_events").join(
+                wins, (F.col("fs_auction_id") == F.col("_aid")) & (F.col("placement_id") == F.col("_pid")), "left_semi"
+            )
+            ids.append(won.select(F.col("fs_session_id").alias("sid")))
+        out = ids[0]
+        for i in ids[1:]:
+            out = out.unionByName(i)
+        return out.distinct()
+
+    @staticmethod
+    def _of(df: DataFrame, col: str, touched: DataFrame, how: str = "left_semi") -> DataFrame:
+        return df.join(touched, df[col].eqNullSafe(touched["sid"]), how)
+
+    def rebuild_sessions(self, touched: DataFrame) -> DataFrame:
+        return self._rebuild_from({n: self.bronze(n) for n in self.sources}, touched)
+
+    def _rebuild_from(self, tables: dict[str, DataFrame], touched: DataFrame | None) -> DataFrame:
+        first, last = ALL_DATES
+        parsed, hits = tables["auction_events"], tables["page_hits"]
+        if touched is not None:
+            parsed = self._of(parsed, "fs_session_id", touched)
+            hits = self._of(hits, "session_id", touched)
+        devices = ses.session_devices(hits, self.src.lookup("device_rules"))
+        bands = self.src.lookup("rtt_bands")
+        if self.kind == "facts":
+            pairs = ses.experiment_pairs(ses.select_mode(parsed, "experiment"), tables["bid_wins"], devices, bands)
+            return ses.experiment_sessions(pairs, first, last)
+        cohorts = ses.auction_cohorts(ses.select_mode(parsed, "traffic"), devices, bands)
+        return ses.traffic_sessions(cohorts, first, last)
+
+    def daily(self, sessions: DataFrame) -> DataFrame:
+        if self.kind == "facts":
+            statuses = ses.session_bidder_statuses(
+                sessions, self.src.lookup("bidder_positions"), self.src.lookup("mask_statuses"))
+            return ses.bidder_day_facts(statuses).select(*FACT_COLUMNS)
+        return (
+            sessions.groupBy("country_code", "domain", "rtt_category", "device_category", "date")
+            .agg(F.count(F.lit(1)).alias("session_count"))
+            .select(*TRAFFIC_COLUMNS)
+        )
 
+    # -- one micro-batch -------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        for name in self.sources:
-            schema = self.spark.createDataFrame([], RAW_SCHEMAS[name]).schema
-            rows = batch.where(F.col("_source") == name).select(*schema.fieldNames())
-            replace_table(rows, f"{self.bronze(name)}/batch_id={batch_id}")
+        new = self._append_bronze(batch, batch_id)
         batch.unpersist()
-        fresh = self.build(self.bronze_tables())
-        scratch = f"{self.root}/scratch/batch_id={batch_id}"
-        current = try_read(self.spark, self.target, fresh.schema)
-        if current is None:
-            replace_partitions(fresh, self.target, ["date"])
+        scratch = self.path(f"scratch/batch_id={batch_id}")
+        ready = try_read(self.spark, f"{scratch}/ready", READY_SCHEMA)
+        if ready is None:
+            self._stage(new, scratch)
+            ready = read_table(self.spark, f"{scratch}/ready", schema=READY_SCHEMA)
+        mode = ready.collect()[0].mode
+        if mode == "none":
             return
-        changed_dates = (
-            fresh.exceptAll(current).select("date").union(current.exceptAll(fresh).select("date")).distinct()
-        )
-        replace_table(fresh.join(changed_dates, "date", "left_semi"), scratch)
-        replace_partitions(read_table(self.spark, scratch, like=fresh), self.target, ["date"])
-
-    def bronze_tables(self) -> dict[str, DataFrame]:
-        out = {}
-        for name in self.sources:
-            schema = self.spark.createDataFrame([], RAW_SCHEMAS[name]).schema
-            df = try_read(self.spark, self.bronze(name), schema)
-            out[name] = df if df is not None else self.spark.createDataFrame([], RAW_SCHEMAS[name])
-        return out
-
-    def run(self, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None):
-        streams = [_tagged(raw_stream(self.spark, self.tables_dir, n, max_files_per_trigger), n) for n in self.sources]
+        like = self.spark.createDataFrame([], self._session_schema())
+        if mode == "partitions":
+            content = read_table(self.spark, f"{scratch}/sessions", like=like)
+            replace_partitions(content, self.path("sessions"), ["date"])
+            replace_partitions(self.daily(content), self.target, ["date"])
+        else:
+            whole = read_table(self.spark, f"{scratch}/sessions_whole", like=like)
+            replace_table(whole, self.path("sessions"), ["date"])
+            replace_table(self.daily(whole), self.target, ["date"])
+
+    def _session_schema(self) -> T.StructType:
+        empty = {n: self.spark.createDataFrame([], self._parsed_schema() if n == "auction_events"
+                                                else _schema(self.spark, RAW_SCHEMAS[n])) for n in self.sources}
+        return self._rebuild_from(empty, None).schema
+
+    def _stage(self, new: dict[str, DataFrame], scratch: str) -> None:
+        """Writes the new content of every touched date, then a ready marker; no table changes yet."""
+        touched = self.touched_sessions(new)
+        rebuilt = self.rebuild_sessions(touched)
+        replace_table(rebuilt, f"{scratch}/rebuilt")
+        rebuilt = read_table(self.spark, f"{scratch}/rebuilt", like=rebuilt)
+        stored = try_read(self.spark, self.path("sessions"), rebuilt.schema)
+        touched_dates = rebuilt.select("date")
+        if stored is not None:
+            touched_dates = touched_dates.unionByName(self._of(stored, "fs_session_id", touched).select("date"))
+        day_list = [r.date for r in touched_dates.distinct().collect()]
+        mode = "none"
+        if day_list:
+            in_dates = F.col("date").isin(day_list)
+            content = rebuilt.where(in_dates)
+            if stored is not None:
+                content = self._of(stored.where(in_dates), "fs_session_id", touched, "left_anti").unionByName(content)
+            replace_table(content, f"{scratch}/sessions")
+            content = read_table(self.spark, f"{scratch}/sessions", like=rebuilt)
+            present = {r.date for r in content.select("date").distinct().collect()}
+            mode = "partitions"
+            if stored is not None and not set(day_list) <= present:
+                whole = stored.where(~in_dates).unionByName(content)
+                replace_table(whole, f"{scratch}/sessions_whole", ["date"])
+                mode = "whole"
+        replace_table(self.spark.createDataFrame([(mode,)], READY_SCHEMA), f"{scratch}/ready")
+
+    def run(self, stream_dir: str, file_glob: str | None = None, available_now: bool = True,
+            max_files_per_trigger: int | None = None):
+        streams = [
+            raw_stream(self.spark, stream_dir, n, file_glob, max_files_per_trigger).withColumn("_source", F.lit(n))
+            for n in self.sources
+        ]
         union = streams[0]
         for s in streams[1:]:
             union = union.unionByName(s, allowMissingColumns=True)
-        writer = union.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = union.writeStream.foreachBatch(self.process).option("checkpointLocation", self.path("checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
 
-def _facts_from_bronze(spark, tables_dir, work_root):
-    def build(bronze: dict[str, DataFrame]) -> DataFrame:
-        src = EventSources(spark, tables_dir)
-        parsed = ses.parse_auction_rows(bronze["auction_events"], src.lookup("domain_suffixes"))
-        window = FactWindow.between(*EVENT_SPAN)
-        study = StagedStudy(spark, tables_dir, window, parsed, bronze["bid_wins"], bronze["page_hits"],
-                            work_dir=work_root)
-        sessions = ses.experiment_sessions(study.pairs(), window.first, window.last)
-        statuses = ses.session_bidder_statuses(sessions, src.lookup("bidder_positions"), src.lookup("mask_statuses"))
-        return ses.bidder_day_facts(statuses)
-    return build
-
-
-def _traffic_from_bronze(spark, tables_dir, work_root):
-    def build(bronze: dict[str, DataFrame]) -> DataFrame:
-        src = EventSources(spark, tables_dir)
-        parsed = ses.parse_auction_rows(bronze["auction_events"], src.lookup("domain_suffixes"))
-        window = FactWindow.between(*EVENT_SPAN)
-        empty_wins = spark.createDataFrame([], RAW_SCHEMAS["bid_wins"])
-        study = StagedStudy(spark, tables_dir, window, parsed, empty_wins, bronze["page_hits"], work_dir=work_root)
-        return ses.daily_cohort_traffic(study.cohorts("traffic"), window.first, window.last)
-    return build
-
-
 def _root(spark, tables_dir, work_dir, name):
     return Workspace.for_inputs(spark, tables_dir, work_dir).path(f"streaming/{name}")
 
 
 def streaming_bidder_day_facts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               stream_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the fact upkeep stream until all available input is processed; return the fact table."""
-    root = _root(spark, tables_dir, work_dir, "facts")
-    job = _Upkeep(spark, tables_dir, root, f"{root}/facts", ("auction_events", "bid_wins", "page_hits"), FACT_KEY,
-                  _facts_from_bronze(spark, tables_dir, f"{root}/work"))
-    job.run(f"{root}/checkpoint", True, max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{root}/facts").select(
-        *FACT_KEY, "session_count", "revenue", "revenue_sq", "wins")
+    job = SessionUpkeep(spark, tables_dir, _root(spark, tables_dir, work_dir, "facts"), "facts")
+    job.run(stream_dir or tables_dir, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return spark.read.parquet(job.target).select(*FACT_COLUMNS)
 
 
 def streaming_daily_cohort_traffic(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                   stream_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the traffic upkeep stream until all available input is processed; return the traffic table."""
-    root = _root(spark, tables_dir, work_dir, "traffic")
-    job = _Upkeep(spark, tables_dir, root, f"{root}/traffic", ("auction_events", "page_hits"), TRAFFIC_KEY,
-                  _traffic_from_bronze(spark, tables_dir, f"{root}/work"))
-    job.run(f"{root}/checkpoint", True, max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{root}/traffic").select(*TRAFFIC_KEY, "session_count")
+    job = SessionUpkeep(spark, tables_dir, _root(spark, tables_dir, work_dir, "traffic"), "traffic")
+    job.run(stream_dir or tables_dir, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return spark.read.parquet(job.target).select(*TRAFFIC_COLUMNS)
