@@ -233,3 +233,24 @@ def bidder_trend_grid(trend: DataFrame) -> DataFrame:
         "config_level", "date", "bidder", "rn", "rps",
         F.col("rn_order").cast("int"), F.col("rps_order").cast("int"),
     )
+
+
+def config_churn(config_strings: DataFrame) -> DataFrame:
+    """Per level: how often a cohort's top-K set differs from its set on the previous calendar day.
+
+    Compares each config with the same cohort's config of the day before, when
+    both exist; the window holds one cohort's dates only.
+    """
+    series = Window.partitionBy("config_level", *COHORT_DIMS).orderBy("date")
+    with_prev = config_strings.select(
+        "config_level", "date", "bidders",
+        F.lag("date").over(series).alias("_prev_date"),
+        F.lag("bidders").over(series).alias("_prev"),
+        *COHORT_DIMS,
+    )
+    adjacent = F.col("_prev_date") == F.date_sub(F.col("date"), 1)
+    return with_prev.groupBy("config_level").agg(
+        F.count(F.lit(1)).alias("cohort_days"),
+        F.sum(F.when(adjacent, 1).otherwise(0)).cast("bigint").alias("comparisons"),
+        F.sum(F.when(adjacent & (F.col("bidders") != F.col("_prev")), 1).otherwise(0)).cast("bigint").alias("changes"),
+    ).withColumn("churn_rate", F.try_divide(F.col("changes").cast("double"), F.col("comparisons").cast("double")))

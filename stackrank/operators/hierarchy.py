@@ -111,6 +111,31 @@ def level_moments(
     )
 
 
+def level_win_rates(
+    facts: DataFrame,
+    continents: DataFrame,
+    levels: Mapping[int, Sequence[str]] = DAILY_LEVELS,
+    excluded: Sequence[str] = EXCLUDED_BIDDERS,
+) -> DataFrame:
+    """Share of sessions each eligible bidder wins, and its revenue per win, per level, date and cohort.
+
+    rps / 1000 = win_rate x revenue_per_win, so the two columns separate a
+    bidder's win-rate effect from its price effect.
+    """
+    rows = with_continent(eligible_facts(facts, excluded), continents).select(
+        "date", "bidder", *COHORT_DIMS, "session_count", "revenue", "wins"
+    )
+    grouped = rollup_levels(
+        rows, ["date", "bidder"], levels, COHORT_DIMS,
+        [F.sum("session_count").alias("session_count"), F.sum("wins").alias("wins"), F.sum("revenue").alias("revenue")],
+    ).where(nonempty_dims(levels))
+    return grouped.select(
+        "config_level", "date", "bidder", *COHORT_DIMS, "session_count", "wins",
+        F.try_divide(F.col("wins").cast("double"), F.col("session_count").cast("double")).alias("win_rate"),
+        F.try_divide(F.col("revenue"), F.col("wins").cast("double")).alias("revenue_per_win"),
+    )
+
+
 def fallback_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -20,7 +20,7 @@ from stackrank.operators import periodic as per
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
 from stackrank.operators.assignment import diff_assignments
-from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS
+from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_win_rates
 from stackrank.operators.ranking import bidder_stats as rank_bidder_stats
 from stackrank.plans.params import FactWindow, Thresholds
 from stackrank.plans.study import Study
@@ -448,6 +448,20 @@ def bidder_continent_trend(spark: SparkSession, tables_dir: str, window: FactWin
     )
 
 
+def config_churn(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                 days_smoothing: int = 1, thresholds: Thresholds = SAMPLE_CONFIG,
+                 bidder_count: int = SAMPLE_BIDDER_COUNT) -> DataFrame:
+    """Per level, how often a cohort's top-K set changes from one day to the next."""
+    strings = _study(spark, tables_dir, window).config_strings(days_smoothing, thresholds, bidder_count)
+    return diag.config_churn(strings)
+
+
+def bidder_win_rates(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW) -> DataFrame:
+    """Win share and revenue per win of each eligible bidder per level, date and cohort."""
+    study = _study(spark, tables_dir, window)
+    return level_win_rates(study.facts(), study.lookup("continents"))
+
+
 def bidder_trend_grid(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
                       days_smoothing: int = 1, thresholds: Thresholds = SAMPLE_CONFIG) -> DataFrame:
     """Date-by-bidder grid of mean rank and rps with bidders ordered by their latest value."""
