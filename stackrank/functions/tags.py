@@ -7,6 +7,7 @@ with ``key=``.  Both match the key literally (no wildcard characters).
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,7 +31,7 @@ def tag_value(kvps: Column | str, key: str) -> Column:
     """Text after the first ``key=`` of the first element containing it, else NULL."""
     token = f"{key}="
     element = F.get(F.filter(_col(kvps), lambda e: e.contains(token)), 0)
-    return F.substr(element, F.instr(element, token) + F.lit(len(token)))
+    return F.get(F.split(element, re.escape(token), 2), 1)
 
 
 def prefix_count(kvps: Column | str, keys: tuple[str, ...]) -> Column:

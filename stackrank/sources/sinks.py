@@ -14,9 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Groups rows by the output partition columns before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution merge small outputs and split
+    hot partition values, so each output partition gets a few well-sized files.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole content of ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -24,11 +33,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    writer = clustered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
