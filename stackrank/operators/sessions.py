@@ -183,6 +183,32 @@ def experiment_pairs(parsed_experiment: DataFrame, wins: DataFrame, devices: Dat
     return with_device_and_rtt(paired, devices, rtt_bands).select(*PAIR_COLUMNS)
 
 
+def session_revenue(parsed_experiment: DataFrame, wins: DataFrame, devices: DataFrame, rtt_bands: DataFrame,
+                    first: dt.date, last: dt.date, how: str = "inner") -> DataFrame:
+    """The rows of ``experiment_sessions``, aggregated before the session-keyed device join.
+
+    Paired auctions are first summed per session, winner, mask, country,
+    domain and raw round-trip text (all constant for a cohort), so the device
+    join and the final grouping see a few rows per session instead of one per
+    auction -- a session holding a large share of all auctions stays small.
+    Revenue is rounded once, on the final sum.
+    """
+    auctions = parsed_experiment.where(F.col("fs_testgroup") == EXPERIMENT_GROUP)
+    paired = _join_wins(auctions, wins, how)
+    pre = paired.groupBy("country_code", "domain", "fs_clientservermask", "fs_session_id", "bidder", "floors_rtt").agg(
+        F.sum("cpm").alias("_cpm"), F.min("date").alias("date"), F.min("ts").alias("ts")
+    )
+    with_dev = with_device_and_rtt(pre, devices, rtt_bands).withColumnRenamed("bidder", "winning_bidder")
+    grouped = with_dev.groupBy(*SESSION_KEYS).agg(
+        cpm_revenue(F.sum("_cpm")).alias("revenue"),
+        F.min("date").alias("date"),
+        F.min("ts").alias("ts"),
+    )
+    return grouped.where(F.col("date").between(F.lit(first), F.lit(last))).select(
+        *SESSION_KEYS, "revenue", "date", "ts"
+    )
+
+
 def experiment_sessions(pairs: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """One revenue row per (session, winner, cohort, mask), dated by its first auction in [first, last]."""
     grouped = pairs.withColumnRenamed("bidder", "winning_bidder").groupBy(*SESSION_KEYS).agg(
@@ -245,22 +271,38 @@ def traffic_sessions(traffic_cohorts: DataFrame, first: dt.date, last: dt.date)
     return sessions.where(F.col("date").between(F.lit(first), F.lit(last)))
 
 
-def daily_cohort_traffic(traffic_cohorts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def traffic_sessions_from_parsed(parsed_traffic: DataFrame, devices: DataFrame, rtt_bands: DataFrame,
+                                 first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of ``traffic_sessions``, reduced to one row per session, country, domain and round-trip
+    text before the session-keyed device join."""
+    rows = parsed_traffic.where(F.col("fs_testgroup").isin(list(TRAFFIC_GROUPS)))
+    pre = rows.groupBy("country_code", "domain", "fs_session_id", "floors_rtt").agg(F.min("date").alias("date"))
+    with_dev = with_device_and_rtt(pre, devices, rtt_bands)
+    sessions = with_dev.groupBy("country_code", "domain", "fs_session_id", "rtt_category", "device_category").agg(
+        F.min("date").alias("date")
+    )
+    return sessions.where(F.col("date").between(F.lit(first), F.lit(last)))
+
+
+def count_traffic(sessions: DataFrame) -> DataFrame:
     """Traffic sessions per date and cohort."""
-    return (
-        traffic_sessions(traffic_cohorts, first, last)
-        .groupBy("country_code", "domain", "rtt_category", "device_category", "date")
-        .agg(F.count(F.lit(1)).alias("session_count"))
+    return sessions.groupBy("country_code", "domain", "rtt_category", "device_category", "date").agg(
+        F.count(F.lit(1)).alias("session_count")
     )
 
 
-def approx_daily_cohort_traffic(traffic_cohorts: DataFrame, first: dt.date, last: dt.date, lg_k: int = 12) -> DataFrame:
-    """Like ``daily_cohort_traffic`` but counts sessions with mergeable HLL sketches.
+def daily_cohort_traffic(traffic_cohorts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Traffic sessions per date and cohort."""
+    return count_traffic(traffic_sessions(traffic_cohorts, first, last))
+
+
+def approx_daily_cohort_traffic(sessions: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Like ``count_traffic`` over dated traffic sessions, but counts them with mergeable HLL sketches.
 
-    The per-row sketch column can be stored and unioned across dates or cohorts
-    without rescanning sessions; here it is estimated per row.
+    Sessions are dated exactly (the set of rows must be exact); the sketch per
+    row can be stored and unioned across dates or cohorts without rescanning
+    sessions, and is estimated here.
     """
-    sessions = traffic_sessions(traffic_cohorts, first, last)
     key = F.coalesce(F.col("fs_session_id"), F.lit("\u0000null"))
     return (
         sessions.groupBy("country_code", "domain", "rtt_category", "device_category", "date")

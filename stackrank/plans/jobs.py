@@ -137,7 +137,7 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
     stored_sessions = store.read(f"sessions_{join_kind}", sessions_like, window.first, window.last)
     traffic_sessions = study.ws.materialize(
         "traffic_sessions", window.key,
-        lambda: ses.traffic_sessions(study.cohorts("traffic"), window.first, window.last), ["date"],
+        study.traffic_sessions, ["date"],
     )
     pos, st = src.lookup("bidder_positions"), src.lookup("mask_statuses")
     for a, b in chunks:

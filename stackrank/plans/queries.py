@@ -109,7 +109,7 @@ def approx_daily_distinct_sessions(spark: SparkSession, tables_dir: str,
                                    window: FactWindow = SAMPLE_WINDOW) -> DataFrame:
     """Sketch-based session counts per date and traffic cohort."""
     study = _study(spark, tables_dir, window)
-    return ses.approx_daily_cohort_traffic(study.cohorts("traffic"), window.first, window.last).select(
+    return ses.approx_daily_cohort_traffic(study.traffic_sessions()).select(
         "country_code", "domain", "rtt_category", "device_category", "date", "approx_session_count"
     )
 

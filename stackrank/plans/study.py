@@ -98,7 +98,10 @@ class Study:
     def sessions(self) -> DataFrame:
         w = self.window
         return self.ws.materialize(
-            "sessions", self.wkey, lambda: ses.experiment_sessions(self.pairs(), w.first, w.last), ["date"]
+            "sessions", self.wkey,
+            lambda: ses.session_revenue(self.parsed("experiment"), self.wins_window(), self.devices(),
+                                        self.lookup("rtt_bands"), w.first, w.last, self.join_kind),
+            ["date"],
         )
 
     def statuses(self) -> DataFrame:
@@ -113,9 +116,14 @@ class Study:
         w = self.window
         return self.ws.materialize(
             "traffic", self.window.key,
-            lambda: ses.daily_cohort_traffic(self.cohorts("traffic"), w.first, w.last), ["date"],
+            lambda: ses.count_traffic(self.traffic_sessions()), ["date"],
         )
 
+    def traffic_sessions(self) -> DataFrame:
+        w = self.window
+        return ses.traffic_sessions_from_parsed(self.parsed("traffic"), self.devices(), self.lookup("rtt_bands"),
+                                                w.first, w.last)
+
     # -- config learning ----------------------------------------------------
     def moments(self, levels: Mapping[int, Sequence[str]] = DAILY_LEVELS) -> DataFrame:
         return level_moments(self.facts(), self.lookup("continents"), levels)

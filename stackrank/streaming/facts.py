@@ -127,10 +127,9 @@ class SessionUpkeep:
         devices = ses.session_devices(hits, self.src.lookup("device_rules"))
         bands = self.src.lookup("rtt_bands")
         if self.kind == "facts":
-            pairs = ses.experiment_pairs(ses.select_mode(parsed, "experiment"), tables["bid_wins"], devices, bands)
-            return ses.experiment_sessions(pairs, first, last)
-        cohorts = ses.auction_cohorts(ses.select_mode(parsed, "traffic"), devices, bands)
-        return ses.traffic_sessions(cohorts, first, last)
+            return ses.session_revenue(ses.select_mode(parsed, "experiment"), tables["bid_wins"], devices, bands,
+                                       first, last)
+        return ses.traffic_sessions_from_parsed(ses.select_mode(parsed, "traffic"), devices, bands, first, last)
 
     def daily(self, sessions: DataFrame) -> DataFrame:
         if self.kind == "facts":
