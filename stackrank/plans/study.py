@@ -219,7 +219,7 @@ class Study:
                 traffic, continents, self.continent_consolidated(*args), days_match
             )
 
-        return self.ws.materialize("assignments", key, build, ["date"])
+        return self.ws.materialize("assignments", key, build)
 
     def scored(self, strategy: str, days_match: int = 1, days_smoothing: int = 1,
                thresholds: Thresholds = CONFIG_THRESHOLDS, bidder_count: int = DEFAULT_BIDDER_COUNT,
@@ -232,7 +232,6 @@ class Study:
                 self.assignments(strategy, days_match, days_smoothing, thresholds, bidder_count),
                 self.profiles(1, eval_thresholds),
             ),
-            ["date"],
         )
 
     def scored_lags(self, strategy: str, lags: Sequence[int], days_smoothing: int = 1,
