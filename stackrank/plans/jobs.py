@@ -177,40 +177,45 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
                            bidder_count: int = SAMPLE_BIDDER_COUNT, store_dir: str | None = None) -> DataFrame:
     """Ingest day P - 1 into the stored daily tables, then publish that day's configs.
 
-    Reads raw partitions P - 1 and P only, replaces date P - 1 in the stored
-    sessions, facts and traffic, learns stats from the whole stored fact table
-    and replaces date P - 1 of the stored stats, profiles, configs and
-    consolidated configs.  Rerunning the same P rewrites the same partitions.
+    Reads raw partitions P - 1 and P only.  Every output of date d = P - 1 --
+    sessions, facts, traffic, and the stats, profiles, configs and consolidated
+    configs learned from the stored facts with day d replaced -- is first
+    computed into a staging folder; only then are the store's date-d
+    partitions replaced from it.  A run stopped while computing changes
+    nothing, and rerunning the same P rewrites the same partitions.
     """
     d = processing_date - dt.timedelta(days=1)
     window = FactWindow(processing_date, 1, 1)
     store = _store(spark, tables_dir, store_dir)
-    day = Study(spark, tables_dir, window, work_dir=store.path(f"_increment/{window.key}"))
-    store.replace_dates("sessions_inner", day.sessions())
-    store.replace_dates("facts_inner", day.facts().select(*FACT_COLUMNS))
-    store.replace_dates("traffic", day.traffic())
+    stage = store.path(f"_increment/{window.key}")
+    day = Study(spark, tables_dir, window, work_dir=stage)
+    sessions, day_facts, traffic = day.sessions(), day.facts().select(*FACT_COLUMNS), day.traffic()
 
-    stored = store.read("facts_inner", day.facts())
-    earliest = stored.agg(F.min("date")).scalar()
+    stored = try_read(spark, store.path("facts_inner"), day_facts.schema)
+    facts = day_facts if stored is None else stored.where(F.col("date") != F.lit(d)).unionByName(day_facts)
+    earliest = facts.agg(F.min("date")).scalar()
     # With N = 1 a day's stats need only that day's facts; longer smoothing reads the history up to d.
-    history = stored.where(F.col("date") == F.lit(d)) if days_smoothing == 1 else stored.where(F.col("date") <= F.lit(d))
-    learn = StoredFactsStudy(spark, tables_dir, window, history,
-                             work_dir=store.path(f"_increment/{window.key}/learn"))
+    history = day_facts if days_smoothing == 1 else facts.where(F.col("date") <= F.lit(d))
+    learn = StoredFactsStudy(spark, tables_dir, window, history, work_dir=f"{stage}/learn")
     on_d = F.col("date") == F.lit(d)
+    key = f"{window.key}_N{days_smoothing}_{thresholds.key}_K{bidder_count}"
 
     def day_stats():
         smoothed = learn.smoothed(days_smoothing).where(on_d)
         return rk.bidder_stats(smoothed, earliest, d, days_smoothing, thresholds.min_one, thresholds.min_all)
 
-    stats = learn.ws.materialize("stats", f"{window.key}_N{days_smoothing}_{thresholds.key}", day_stats,
-                                 ["config_level"])
-    store.replace_dates("stats", stats)
-    store.replace_dates("profiles", rk.bidder_profiles(stats))
-    store.replace_dates("configs", rk.top_k_configs(stats, bidder_count))
-    strings = learn.ws.materialize("config_strings", f"{window.key}_N{days_smoothing}_{thresholds.key}_K{bidder_count}",
-                                   lambda: rk.config_strings(stats, bidder_count), ["config_level"])
-    consolidated = cons.consolidate_configs(strings, learn.lookup("continents"))
-    store.replace_dates("consolidated", consolidated)
+    stats = learn.ws.materialize("stats", key, day_stats, ["config_level"])
+    profiles = learn.ws.materialize("profiles", key, lambda: rk.bidder_profiles(stats), ["config_level"])
+    configs = learn.ws.materialize("configs", key, lambda: rk.top_k_configs(stats, bidder_count), ["config_level"])
+    strings = learn.ws.materialize("config_strings", key, lambda: rk.config_strings(stats, bidder_count),
+                                   ["config_level"])
+    consolidated = learn.ws.materialize(
+        "consolidated", key, lambda: cons.consolidate_configs(strings, learn.lookup("continents")), ["config_level"]
+    )
+
+    for name, df in (("sessions_inner", sessions), ("facts_inner", day_facts), ("traffic", traffic),
+                     ("stats", stats), ("profiles", profiles), ("configs", configs), ("consolidated", consolidated)):
+        store.replace_dates(name, df)
     return store.read("consolidated", consolidated, d, d)
 
 
