@@ -352,14 +352,15 @@ def z_score_report(spark: SparkSession, tables_dir: str, window: FactWindow = SA
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    export_csv(cohort_count_report(spark, tables_dir, window, pairs, smoothing, levels), f"{out}/cohort_counts")
+    cohort_count_report(spark, tables_dir, window, pairs, smoothing, levels, out_dir=f"{out}/cohort_counts")
     return report
 
 
 def cohort_count_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
                         pairs: Sequence[Thresholds] = (SAMPLE_EVAL, SAMPLE_CONFIG), smoothing: Sequence[int] = (1, 7),
-                        levels: Sequence[int] = REPORT_LEVELS, bidder_count: int = 10) -> DataFrame:
-    """Mean cohorts per day per level, before and after consolidation."""
+                        levels: Sequence[int] = REPORT_LEVELS, bidder_count: int = 10,
+                        out_dir: str | None = None) -> DataFrame:
+    """Mean cohorts per day per level, before and after consolidation; also written as CSV."""
     study = Study(spark, tables_dir, window)
     level_df = spark.createDataFrame([(lv,) for lv in levels], "config_level int")
 
@@ -383,7 +384,11 @@ def cohort_count_report(spark: SparkSession, tables_dir: str, window: FactWindow
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    key = tag(study.wkey, *[p.key for p in pairs], "N", *smoothing, "L", *levels, "K", bidder_count)
+    stored = study.ws.materialize("cohort_counts", key, lambda: out)
+    export_csv(stored.orderBy("min_all", "min_one", "days_smoothing", "config_level"),
+               out_dir or study.ws.path(f"reports/cohort_counts/{key}"))
+    return stored
 
 
 def rank_stability_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
