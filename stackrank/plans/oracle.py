@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED = {"sample_chain", "sample_scoring", "sample_periods", "sample_consolidation", "sample_period_scoring", "sample_diagnostics", "all_partitions_chain", "sample_strategies"}
+SHARED = {"sample_chain", "sample_scoring", "sample_periods", "sample_consolidation", "sample_period_scoring", "sample_diagnostics", "all_partitions_chain", "sample_strategies", "sample_parameter_grid"}
 
 
 def _load(name: str) -> str:

@@ -85,6 +85,8 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     g, gnum = normalize(got, cols)
     w, wnum = normalize(want, cols)
     assert len(g) == len(w), (len(g), len(w))
+    if len(g) == 0:
+        return
     numeric = sorted(set(gnum) | set(wnum))
     for c in numeric:
         for d in (g, w):
@@ -112,6 +114,8 @@ def assert_same_frames(left, right) -> None:
     g, gnum = normalize(a, cols)
     w, wnum = normalize(b, cols)
     assert len(g) == len(w), (len(g), len(w))
+    if len(g) == 0:
+        return
     numeric = sorted(set(gnum) | set(wnum))
     gs = _sorted(g, numeric)
     ws = _sorted(w, numeric)
