@@ -13,9 +13,10 @@ into one tagged stream.  Each micro-batch:
    in the stored session table and in the daily target table.
 
 Late rows that move a session to another cohort or date therefore move it
-exactly once.  The touched dates are recorded per batch before any table
-changes, so a batch replayed after a failure repairs the same dates.  Stream
-progress lives in the checkpoint folder.
+exactly once.  The new content of the touched dates is staged per batch and
+marked ready before any table changes, so a batch replayed after a failure
+re-applies the same staged content.  Stream progress lives in the checkpoint
+folder.
 """
 
 from __future__ import annotations
