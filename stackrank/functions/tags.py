@@ -38,7 +38,7 @@ def prefix_count(kvps: Column | str, keys: tuple[str, ...]) -> Column:
     """Number of elements starting with one of ``key=``; repeated keys count again."""
     tokens = [f"{k}=" for k in keys]
     matched = F.filter(_col(kvps), lambda e: reduce(lambda a, b: a | b, [e.startswith(t) for t in tokens]))
-    return F.coalesce(F.size(matched), F.lit(0)).cast("int")
+    return F.when(matched.isNull(), 0).otherwise(F.size(matched)).cast("int")
 
 
 def has_required_tags(kvps: Column | str, keys: tuple[str, ...]) -> Column:

@@ -8,6 +8,7 @@ result DataFrame read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ from stackrank.plans.queries import (
 )
 from stackrank.plans.study import StagedStudy, StoredFactsStudy, Study
 from stackrank.sources.sinks import (
-    Workspace, append_table, export_csv, read_table, replace_partitions, tag, try_read,
+    Workspace, append_table, export_csv, input_state, read_table, replace_days, replace_partitions, tag, try_read,
 )
-from stackrank.sources.tables import EventSources
+from stackrank.sources.tables import TABLE_NAMES, EventSources
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
@@ -75,8 +76,8 @@ class DailyStore:
         row = self.spark.createDataFrame([(run, step, a, b)], COMMIT_SCHEMA)
         append_table(row.coalesce(1), self.path("_commits"))
 
-    def replace_dates(self, name: str, df: DataFrame) -> None:
-        replace_partitions(df, self.path(name), ["date"])
+    def replace_dates(self, name: str, df: DataFrame, first: dt.date, last: dt.date) -> None:
+        replace_days(df, self.path(name), first, last)
 
     def read(self, name: str, like: DataFrame, first: dt.date | None = None, last: dt.date | None = None):
         df = read_table(self.spark, self.path(name), like=like)
@@ -106,7 +107,8 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
     window = FactWindow(last_date, days, 1)
     store = _store(spark, tables_dir, store_dir)
     src = EventSources(spark, tables_dir)
-    run = f"backfill_{window.key}_{join_kind}"
+    state = input_state(spark, tables_dir, TABLE_NAMES)
+    run = f"backfill_{window.key}_{join_kind}_{state}"  # changed input starts a new run
     done = store.committed(run)
     chunks = date_chunks(window.first, window.last, chunk_days)
 
@@ -132,7 +134,7 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
 
     sessions_like = study.sessions()
     if ("sessions", window.first, window.last) not in done:
-        store.replace_dates(f"sessions_{join_kind}", sessions_like)
+        store.replace_dates(f"sessions_{join_kind}", sessions_like, window.first, window.last)
         store.commit(run, "sessions", window.first, window.last)
     stored_sessions = store.read(f"sessions_{join_kind}", sessions_like, window.first, window.last)
     traffic_sessions = study.ws.materialize(
@@ -144,7 +146,7 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
         in_chunk = F.col("date").between(F.lit(a), F.lit(b))
         if ("facts", a, b) not in done:
             facts = ses.bidder_day_facts(ses.session_bidder_statuses(stored_sessions.where(in_chunk), pos, st))
-            store.replace_dates(f"facts_{join_kind}", facts.select(*FACT_COLUMNS))
+            store.replace_dates(f"facts_{join_kind}", facts.select(*FACT_COLUMNS), a, b)
             store.commit(run, "facts", a, b)
         if ("traffic", a, b) not in done:
             traffic = (
@@ -152,7 +154,7 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
                 .groupBy("country_code", "domain", "rtt_category", "device_category", "date")
                 .agg(F.count(F.lit(1)).alias("session_count"))
             )
-            store.replace_dates("traffic", traffic)
+            store.replace_dates("traffic", traffic, a, b)
             store.commit(run, "traffic", a, b)
     like = spark.createDataFrame([], fact_schema())
     return store.read(f"facts_{join_kind}", like, window.first, window.last)
@@ -187,7 +189,7 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
     d = processing_date - dt.timedelta(days=1)
     window = FactWindow(processing_date, 1, 1)
     store = _store(spark, tables_dir, store_dir)
-    stage = store.path(f"_increment/{window.key}")
+    stage = store.path(f"_increment/{window.key}/{uuid.uuid4().hex}")  # never what an earlier call staged
     day = Study(spark, tables_dir, window, work_dir=stage)
     sessions, day_facts, traffic = day.sessions(), day.facts().select(*FACT_COLUMNS), day.traffic()
 
@@ -215,7 +217,7 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
 
     for name, df in (("sessions_inner", sessions), ("facts_inner", day_facts), ("traffic", traffic),
                      ("stats", stats), ("profiles", profiles), ("configs", configs), ("consolidated", consolidated)):
-        store.replace_dates(name, df)
+        store.replace_dates(name, df, d, d)
     return store.read("consolidated", consolidated, d, d)
 
 

@@ -23,8 +23,8 @@ from stackrank.operators import sessions as ses
 from stackrank.operators.hierarchy import DAILY_LEVELS, level_moments
 from stackrank.functions.domains import host_domains
 from stackrank.plans.params import CONFIG_THRESHOLDS, DEFAULT_BIDDER_COUNT, EVAL_THRESHOLDS, FactWindow, Thresholds
-from stackrank.sources.sinks import Workspace
-from stackrank.sources.tables import EventSources
+from stackrank.sources.sinks import Workspace, input_state
+from stackrank.sources.tables import TABLE_NAMES, EventSources
 
 _WORKSPACES: dict[str, Workspace] = {}
 
@@ -44,8 +44,9 @@ class Study:
     ):
         self.spark = spark
         self.src = EventSources(spark, tables_dir)
-        ws = Workspace.for_inputs(spark, tables_dir, work_dir)
-        self.ws = _WORKSPACES.setdefault(ws.root, ws)
+        state = input_state(spark, tables_dir, TABLE_NAMES)
+        ws = Workspace.for_inputs(spark, tables_dir, work_dir, state)
+        self.ws = _WORKSPACES.setdefault(f"{ws.root} {state}", ws)
         self.window = window
         self.join_kind = join_kind
 

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -66,17 +69,44 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+def replace_days(df: DataFrame, path: str, first, last) -> None:
+    """Make ``df`` the whole content of the dates ``first`` to ``last``, which may leave some of them without rows."""
+    spark = df.sparkSession
+    stored = try_read(spark, path, df.schema)
+    replace_partitions(df, path, ["date"])
+    if stored is None:
+        return
+    in_range = F.col("date").between(F.lit(first), F.lit(last))
+    now = read_table(spark, path, like=df).where(in_range)
+    kept = {r.date for r in df.select("date").distinct().collect()}
+    for day in {r.date for r in now.select("date").distinct().collect()} - kept:
+        df.where(F.lit(False)).drop("date").write.mode("overwrite").parquet(f"{path}/date={day}")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        root = conf
+    """The shared checkpoint folder that the session's settings name; it is the same for every application."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("no output folder: pass work_dir or set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
 
 
+@cache
+def code_state() -> str:
+    """Changes with the package's code, so that stages built by other code are not taken for current ones."""
+    package = Path(__file__).parents[1]
+    files = sorted(f for part in ("functions", "operators", "plans", "sources") for f in (package / part).glob("*.py"))
+    return hashlib.sha1(b"".join(f.read_bytes() for f in files)).hexdigest()[:8]
+
+
+def input_state(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
+    """Changes whenever a file of the named tables is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+    own = files.where(F.col("path").rlike(rf"/({'|'.join(names)})\.parquet(/|$)"))
+    row = own.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:12]
+
+
 def tag(*parts) -> str:
     """A path-safe name for a parameter combination."""
     text = "_".join(str(p) for p in parts)
@@ -86,30 +116,35 @@ def tag(*parts) -> str:
 class Workspace:
     """Named, parameter-keyed stage tables under one root folder.
 
-    ``materialize`` writes a stage once per parameter tag and returns it read
-    back from storage; later requests for the same tag in this workspace reuse
-    the stored table instead of recomputing it.
+    ``materialize`` writes a stage once per parameter tag and state of the input
+    files, and returns it read back from storage.  Later requests, also those of
+    other applications, reuse the stored table; changed input gives a new one.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.state = state
         self._done: dict[str, DataFrame] = {}
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> "Workspace":
+    def for_inputs(cls, spark: SparkSession, tables_dir: str, work_dir: str | None = None, state: str = "") -> "Workspace":
         if work_dir:
-            return cls(spark, work_dir)
+            return cls(spark, work_dir, state)
         digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_root(spark)}/stackrank-{digest}")
+        return cls(spark, f"{shared_root(spark)}/stackrank-{digest}", state)
 
     def path(self, table: str, key: str = "") -> str:
         return f"{self.root}/{table}/{key}" if key else f"{self.root}/{table}"
 
     def materialize(self, table: str, key: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        path = self.path(table, key)
+        path = self.path(table, "_".join(part for part in (key, self.state, code_state()) if part))
         if path not in self._done:
             df = build()
-            replace_table(df, path, partition_by)
+            # Written last: a stage without it was interrupted, and is built again.
+            complete = f"{path}-complete"
+            if try_read(self.spark, complete, df.limit(0).schema) is None:
+                replace_table(df, path, partition_by)
+                replace_table(df.limit(0), complete)
             self._done[path] = read_table(self.spark, path, like=df)
         return self._done[path]

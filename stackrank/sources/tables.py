@@ -37,6 +37,8 @@ RAW_SCHEMAS = {
     "page_hits": PAGE_HITS_SCHEMA,
 }
 
+TABLE_NAMES = (*RAW_SCHEMAS, *LOOKUP_SCHEMAS)
+
 # Upper bound on rows for a lookup to be broadcast.  The public suffix list,
 # the largest lookup in practice, has well under this many entries.
 BROADCAST_MAX_ROWS = 200_000

@@ -39,17 +39,15 @@ ALL_DATES = (dt.date(1900, 1, 1), dt.date(2999, 12, 31))
 READY_SCHEMA = T.StructType([T.StructField("mode", T.StringType())])
 
 
-def raw_stream(spark: SparkSession, stream_dir: str, name: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files matching ``file_glob`` (default ``<name>.parquet``) anywhere below ``stream_dir`` as a stream."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", file_glob or f"{name}.parquet")
-        .option("recursiveFileLookup", "true")
-    )
+def raw_stream(spark: SparkSession, stream_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """All files of the tables ``<name>.parquet`` in ``stream_dir`` or in its subfolders, as a stream.
+
+    Such a table is one file, or a folder of part files as Spark writes it.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_dir)
+    return reader.parquet(f"{stream_dir}/{{{name}.parquet,*/{name}.parquet}}")
 
 
 def _schema(spark: SparkSession, ddl: str) -> T.StructType:
@@ -198,10 +196,9 @@ class SessionUpkeep:
                 mode = "whole"
         replace_table(self.spark.createDataFrame([(mode,)], READY_SCHEMA), f"{scratch}/ready")
 
-    def run(self, stream_dir: str, file_glob: str | None = None, available_now: bool = True,
-            max_files_per_trigger: int | None = None):
+    def run(self, stream_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
         streams = [
-            raw_stream(self.spark, stream_dir, n, file_glob, max_files_per_trigger).withColumn("_source", F.lit(n))
+            raw_stream(self.spark, stream_dir, n, max_files_per_trigger).withColumn("_source", F.lit(n))
             for n in self.sources
         ]
         union = streams[0]
