@@ -22,6 +22,11 @@ _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 REMEMBERED_PIECES = 1_000_000
 #: Rows that are encoded at once.
 ROWS = 256
+#: Pieces that the library encodes in one text, and words that may stand between them.
+TOGETHER = 256
+MARKS = (" →", " ★", " •", " я")
+#: A piece of Latin letters and common signs, with a space before it and no whitespace at its end.
+_PLAIN_PIECE = re.compile(r" [!-~\u00a1-\u02ff](?:[\x00-\u02ff]*[!-~\u00a1-\u02ff])?").fullmatch
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -116,10 +121,27 @@ def library_encoder(tokenizer_json: bytes) -> Callable[[list[str]], tuple[np.nda
     if any(re.search(r"\s", token.content) for token in tokenizer.get_added_tokens_decoder().values()):
         raise ValueError("an added token that holds whitespace could span two pieces")
 
+    def ids_of(texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    # Many short calls cost more than the merging itself, so pieces are encoded side by side with a mark between them.
+    # Plain pieces don't hold its character, so they never have its id.
+    mark, mark_id = next(((mark, ids[0]) for mark, ids in zip(MARKS, ids_of(MARKS)) if len(ids) == 1), (None, None))
+
     def encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.int64, int(lengths.sum())), lengths
+        joins = [mark is not None and _PLAIN_PIECE(t) is not None for t in texts]
+        plain = [t for t, joined in zip(texts, joins) if joined]
+        groups = ids_of([mark.join(plain[i : i + TOGETHER]) + mark for i in range(0, len(plain), TOGETHER)])
+        marked = np.concatenate([np.empty(0, np.int64), *groups])
+        ends = np.flatnonzero(marked == mark_id)
+        others = ids_of([t for t, joined in zip(texts, joins) if not joined])
+        joined = np.array(joins, bool)
+        starts, lengths = np.empty((2, len(texts)), np.int64)
+        starts[joined] = np.concatenate([[0], ends + 1])[:-1]
+        lengths[joined] = ends - starts[joined]
+        lengths[~joined] = [len(ids) for ids in others]
+        starts[~joined] = len(marked) + sums_before(lengths[~joined])[:-1]
+        return np.concatenate([marked, *others])[ragged_positions(starts, lengths)], lengths
 
     return encode
 
