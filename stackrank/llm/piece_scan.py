@@ -25,8 +25,8 @@ from sentencepiece import SentencePieceProcessor
 from stackrank.llm.components import materialise
 from stackrank.llm.pieces import small_batches
 
-#: Characters of a chunk, about 50,000 tokens.
-CHUNK = 2**17
+#: Characters of a chunk, about 25,000 tokens.
+CHUNK = 2**16
 #: A piece of the text: first character and the one after its last.
 Span = tuple[int, int]
 
