@@ -9,11 +9,13 @@ so scoring adds lookups but no aggregation shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackrank.operators.hierarchy import DAILY_LEVELS, fallback_lookup, level_steps
+from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, fallback_lookup, level_steps
 
 REVENUE_COLUMNS = (
     "date", "geo_continent", "country_code", "domain", "device_category", "rtt_category",
@@ -27,6 +29,14 @@ def attach_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return fallback_lookup(rows, profiles, steps, ["bidder_rps"], out_level="profile_level")
 
 
+def with_profiles(rows: DataFrame, profiled: DataFrame) -> DataFrame:
+    """Adds ``bidder_rps`` from traffic whose profiles are already attached (NULL dimensions are equal)."""
+    key = ("date", *COHORT_DIMS)
+    right = profiled.select(*[F.col(c).alias(f"_{c}") for c in key], "bidder_rps")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    return rows.join(right, same).drop(*[f"_{c}" for c in key])
+
+
 def score_rows(scored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Revenue of rows holding ``bidders`` and ``bidder_rps``; rows with no contribution are dropped."""
     matched = F.filter("bidder_rps", lambda e: F.array_contains(F.col("bidders"), e["bidder"]))

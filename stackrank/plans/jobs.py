@@ -10,16 +10,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stackrank.operators import comparison as cmp
 from stackrank.operators import consolidation as cons
 from stackrank.operators import diagnostics as diag
 from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
+from stackrank.operators.hierarchy import COHORT_DIMS
 from stackrank.plans.params import FactWindow, Thresholds
 from stackrank.plans.queries import (
     SAMPLE_BIDDER_COUNT, SAMPLE_CONFIG, SAMPLE_EVAL, SAMPLE_WINDOW, strategy_name,
@@ -229,6 +232,27 @@ def _series(study: Study, strategy: str, prefix: str, n: int, lag: int, th: Thre
     return rev.strategy_series(scored, name)
 
 
+def _grid_cohorts(study: Study, bidder_count: int, config_pairs: Sequence[Thresholds], smoothing: Sequence[int],
+                  lags: Sequence[int], ev: Thresholds, with_coarse: bool) -> tuple[list[str], DataFrame, DataFrame]:
+    """Names of all strategies of the grid, and their assigned and scored cohorts with a column ``strategy``."""
+    names, assigned, scored = [], [], []
+
+    def add(strategy, assignments: DataFrame, revenue: DataFrame) -> None:
+        assigned.append(assignments.select(strategy, "date", *COHORT_DIMS, "session_count", "bidders"))
+        scored.append(revenue.select(strategy, "date", *COHORT_DIMS, "revenue"))
+
+    for th in config_pairs:
+        for n in smoothing:
+            for kind in ("daily", "consolidated", "coarse_daily") if with_coarse else ("daily", "consolidated"):
+                name = F.concat_ws("_", F.lit(kind), F.lit(n), F.col("days_match"), F.lit(th.min_all), F.lit(th.min_one))
+                add(name.alias("strategy"), study.assigned_lags(kind, lags, n, th, bidder_count),
+                    study.scored_lags(kind, lags, n, th, bidder_count, ev))
+                names.extend(strategy_name(kind, n, lag, th) for lag in lags)
+    add(F.lit("week").alias("strategy"), study.assignments("week", bidder_count=bidder_count),
+        study.scored("week", 0, 1, config_pairs[0], bidder_count, ev))
+    return [*names, "week"], reduce(DataFrame.unionByName, assigned), reduce(DataFrame.unionByName, scored)
+
+
 def strategy_backtest_grid(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
                            bidder_counts: Sequence[int] = (SAMPLE_BIDDER_COUNT,),
                            config_pairs: Sequence[Thresholds] = (SAMPLE_CONFIG,),
@@ -251,22 +275,8 @@ def strategy_backtest_grid(spark: SparkSession, tables_dir: str, window: FactWin
     results = []
     for ev in evals:
         for k in bidder_counts:
-            series, names = [], []
-            daily_kinds = ("daily", "consolidated", "coarse_daily") if with_coarse else ("daily", "consolidated")
-            for th in config_pairs:
-                for n in smoothing:
-                    for strategy in daily_kinds:
-                        scored = study.scored_lags(strategy, lags, n, th, k, ev)
-                        name = F.concat_ws("_", F.lit(strategy), F.lit(n), F.col("days_match"),
-                                           F.lit(th.min_all), F.lit(th.min_one))
-                        series.append(scored.groupBy("days_match", "date").agg(F.sum("revenue").alias("revenue"))
-                                      .select(name.alias("strategy"), "date", "revenue"))
-                        names.extend(strategy_name(strategy, n, lag, th) for lag in lags)
-            series.append(_series(study, "week", "week", 1, 0, config_pairs[0], k, ev))
-            names.append("week")
-            union = series[0]
-            for s in series[1:]:
-                union = union.unionByName(s)
+            names, _, scored = _grid_cohorts(study, k, config_pairs, smoothing, lags, ev, with_coarse)
+            union = rev.daily_revenue(scored, ["strategy"])
             part = f"eval{ev.key}_K{k}"
             stored = study.ws.materialize("grid_series", f"{grid_key}_{part}", lambda u=union: u, ["strategy"])
             table = rev.revenue_table(stored, names)
@@ -290,6 +300,36 @@ def strategy_backtest_grid(spark: SparkSession, tables_dir: str, window: FactWin
     return stored
 
 
+def lag_sensitivity_report(spark: SparkSession, tables_dir: str, lags: Sequence[int] = (0, 1, 2, 7), **grid) -> DataFrame:
+    """How much revenue the daily strategy gains or loses as its configs get older, relative to lag 0.
+
+    ``grid`` holds further parameters of ``strategy_backtest_grid``.
+    """
+    if 0 not in lags:
+        raise ValueError("the lags must include 0")
+    return cmp.lag_sensitivity(strategy_backtest_grid(spark, tables_dir, lags=lags, **grid))
+
+
+def strategy_coverage_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                             bidder_counts: Sequence[int] = (SAMPLE_BIDDER_COUNT,),
+                             config_pairs: Sequence[Thresholds] = (SAMPLE_CONFIG,),
+                             smoothing: Sequence[int] = (1, 7), lags: Sequence[int] = (0, 1, 2, 7),
+                             eval_pairs: Sequence[Thresholds] | None = None, with_coarse: bool = False) -> DataFrame:
+    """How much traffic each strategy of the backtest grid leaves without a config or a revenue estimate, per date."""
+    study = Study(spark, tables_dir, window)
+    parts = []
+    for ev in eval_pairs if eval_pairs is not None else config_pairs:
+        for k in bidder_counts:
+            names, assigned, scored = _grid_cohorts(study, k, config_pairs, smoothing, lags, ev, with_coarse)
+            coverage = cmp.strategy_coverage(study.traffic(), study.lookup("continents"), assigned, scored, names)
+            parts.append(coverage.select(
+                F.lit(ev.min_all).cast("bigint").alias("eval_min_all"),
+                F.lit(ev.min_one).cast("bigint").alias("eval_min_one"),
+                F.lit(k).cast("int").alias("bidder_count"), "*",
+            ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _default_series(study: Study, k: int, th: Thresholds, ev: Thresholds, lag: int = 1):
     specs = [("daily", "daily"), ("consolidated", "consolidated"), ("coarse_daily", "coarse_daily")]
     series, names = [], []

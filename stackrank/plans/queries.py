@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackrank.operators import comparison as cmp
 from stackrank.operators import diagnostics as diag
 from stackrank.operators import periodic as per
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
-from stackrank.operators.assignment import diff_assignments
+from stackrank.operators.assignment import diff_assignments, mapped_traffic
 from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_win_rates
 from stackrank.operators.ranking import bidder_stats as rank_bidder_stats
 from stackrank.plans.params import FactWindow, Thresholds
@@ -315,6 +316,35 @@ def assignment_differences(spark: SparkSession, tables_dir: str, window: FactWin
     return diff_assignments(full, cons)
 
 
+def config_churn_revenue_cost(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                              days_match: int = SAMPLE_LAG, days_smoothing: int = 1,
+                              thresholds: Thresholds = SAMPLE_CONFIG, bidder_count: int = SAMPLE_BIDDER_COUNT,
+                              eval_thresholds: Thresholds = SAMPLE_EVAL) -> DataFrame:
+    """Revenue each cohort lost because its assigned config changed from the previous day."""
+    study = _study(spark, tables_dir, window)
+    args = (days_smoothing, thresholds, bidder_count)
+    lags = (days_match, days_match + 1)
+    assigned = [study.assignments("daily", lag, *args) for lag in lags]
+    return cmp.churn_cost(*assigned, *[study.scored("daily", lag, *args, eval_thresholds) for lag in lags])
+
+
+def domain_uplift_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                         thresholds: Thresholds = SAMPLE_CONFIG, bidder_count: int = SAMPLE_BIDDER_COUNT,
+                         eval_thresholds: Thresholds = SAMPLE_EVAL) -> DataFrame:
+    """Which sites gain from daily configs: expected revenue per domain beside the weekly baseline."""
+    study = _study(spark, tables_dir, window)
+    daily = study.scored("daily", 1, 1, thresholds, bidder_count, eval_thresholds)
+    weekly = study.scored("week", 0, 1, thresholds, bidder_count, eval_thresholds)
+    return cmp.domain_uplift(mapped_traffic(study.traffic(), study.lookup("continents")), daily, weekly)
+
+
+def test_group_revenue_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW) -> DataFrame:
+    """Realised revenue per thousand sessions of each test group against control, per date and overall."""
+    src = EventSources(spark, tables_dir)
+    scan = (window.first, window.scan_last)
+    return cmp.live_group_revenue(src.auctions(*scan), src.wins(*scan), window.first, window.last)
+
+
 # -- periodic baselines ----------------------------------------------------------------
 def supported_period_cohorts(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
                              periods=PERIODS) -> DataFrame:

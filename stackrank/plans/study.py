@@ -20,7 +20,7 @@ from stackrank.operators import periodic as per
 from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
-from stackrank.operators.hierarchy import DAILY_LEVELS, level_moments
+from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_moments
 from stackrank.functions.domains import host_domains
 from stackrank.plans.params import CONFIG_THRESHOLDS, DEFAULT_BIDDER_COUNT, EVAL_THRESHOLDS, FactWindow, Thresholds
 from stackrank.sources.sinks import Workspace, input_state
@@ -235,34 +235,52 @@ class Study:
             ),
         )
 
-    def scored_lags(self, strategy: str, lags: Sequence[int], days_smoothing: int = 1,
-                    thresholds: Thresholds = CONFIG_THRESHOLDS, bidder_count: int = DEFAULT_BIDDER_COUNT,
-                    eval_thresholds: Thresholds = EVAL_THRESHOLDS) -> DataFrame:
-        """Assignment and cohort revenue of a daily strategy for several lags in one pass.
+    def assigned_lags(self, strategy: str, lags: Sequence[int], days_smoothing: int = 1,
+                      thresholds: Thresholds = CONFIG_THRESHOLDS, bidder_count: int = DEFAULT_BIDDER_COUNT) -> DataFrame:
+        """Whole assignment table of a daily strategy for several lags, with the rows that have no config.
 
-        Profiles depend only on the traffic date, so they are attached once per
-        traffic row; rows then fan out by lag for the config lookup.  Stored
-        partitioned by ``days_match``.
+        Stored partitioned by ``days_match``.
         """
         lag_key = "-".join(str(x) for x in lags)
-        key = (f"{self.wkey}_{strategy}_N{days_smoothing}_{thresholds.key}_K{bidder_count}_lags{lag_key}"
-               f"_eval{eval_thresholds.key}")
-        carry = ("days_match", "date_config", "config_level", "bidders", "session_count")
+        key = f"{self.wkey}_{strategy}_N{days_smoothing}_{thresholds.key}_K{bidder_count}_lags{lag_key}"
 
         def build():
             args = (days_smoothing, thresholds, bidder_count)
-            rows = asg.mapped_traffic(self.traffic(), self.lookup("continents"))
-            profiled = rev.attach_profiles(rows, self.profiles(1, eval_thresholds))
-            fanned = asg.with_lags(profiled, lags)
+            rows = asg.with_lags(asg.mapped_traffic(self.traffic(), self.lookup("continents")), lags)
             if strategy == "daily":
-                assigned = asg.lookup_daily(fanned, self.configs(*args))
+                assigned = asg.lookup_daily(rows, self.configs(*args))
             elif strategy == "coarse_daily":
-                assigned = asg.lookup_daily(fanned, self.configs(*args), order=(1, 0))
+                assigned = asg.lookup_daily(rows, self.configs(*args), order=(1, 0))
             elif strategy == "consolidated":
-                assigned = asg.lookup_consolidated(fanned, self.consolidated(*args))
+                assigned = asg.lookup_consolidated(rows, self.consolidated(*args))
             else:
                 raise ValueError(f"unknown daily strategy {strategy!r}")
-            return rev.score_rows(assigned, carry)
+            return assigned.select("days_match", *asg.ASSIGNMENT_COLUMNS)
+
+        return self.ws.materialize("assignments_lags", key, build, ["days_match"])
+
+    def profiled_traffic(self, eval_thresholds: Thresholds = EVAL_THRESHOLDS) -> DataFrame:
+        """Traffic cohorts with the profile of their own date, shared by all strategies of an evaluation pair."""
+
+        def build():
+            rows = asg.mapped_traffic(self.traffic(), self.lookup("continents")).select("date", *COHORT_DIMS)
+            return rev.attach_profiles(rows, self.profiles(1, eval_thresholds)).where(F.col("bidder_rps").isNotNull())
+
+        return self.ws.materialize("profiled_traffic", f"{self.wkey}_{eval_thresholds.key}", build)
+
+    def scored_lags(self, strategy: str, lags: Sequence[int], days_smoothing: int = 1,
+                    thresholds: Thresholds = CONFIG_THRESHOLDS, bidder_count: int = DEFAULT_BIDDER_COUNT,
+                    eval_thresholds: Thresholds = EVAL_THRESHOLDS) -> DataFrame:
+        """Cohort revenue of a daily strategy for several lags, from its stored assignments."""
+        lag_key = "-".join(str(x) for x in lags)
+        key = (f"{self.wkey}_{strategy}_N{days_smoothing}_{thresholds.key}_K{bidder_count}_lags{lag_key}"
+               f"_eval{eval_thresholds.key}")
+        carry = ("days_match", "date_config", "config_level", "bidders", "session_count")
+
+        def build():
+            assigned = self.assigned_lags(strategy, lags, days_smoothing, thresholds, bidder_count)
+            with_config = assigned.where(F.col("bidders").isNotNull())
+            return rev.score_rows(rev.with_profiles(with_config, self.profiled_traffic(eval_thresholds)), carry)
 
         return self.ws.materialize("cohort_revenue_lags", key, build, ["days_match"])
 
