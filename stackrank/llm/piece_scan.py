@@ -139,6 +139,7 @@ def _model(model: bytes) -> BytePairModel:
     return BytePairModel(model)
 
 
+_ENCODED = "id long, chunk int, chunks int, ids array<int>"
 _CHUNK = "id long, chunk int, origin long, text string, start int, end int, length long"
 
 
@@ -147,9 +148,10 @@ def _encode_short(texts: DataFrame, model: bytes) -> DataFrame:
         library = _model(model).library
         for batch in small_batches(batches):
             ids = library.encode(batch.column("text").to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([0] * len(ids), pa.int32()), pa.array(ids, pa.list_(pa.int32()))], ["id", "chunk", "ids"])
+            columns = [batch.column("id"), pa.array([0] * len(ids), pa.int32()), pa.array([1] * len(ids), pa.int32()), pa.array(ids, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "chunk", "chunks", "ids"])
 
-    return texts.mapInArrow(encode, "id long, chunk int, ids array<int>")
+    return texts.mapInArrow(encode, _ENCODED)
 
 
 def _cut(texts: DataFrame, model: bytes, size: int) -> DataFrame:
@@ -186,18 +188,18 @@ def _states(document: pd.DataFrame) -> pd.DataFrame:
         for a, b, c, d in entries:
             matrices[-1].setdefault((a, b), set()).add((c, d))
     states = np.array(states_of_cuts(matrices, int(document.length.iloc[0])))
-    return document[["id", "chunk"]].assign(a=states[:-1, 0], b=states[:-1, 1], c=states[1:, 0], d=states[1:, 1])
+    return document[["id", "chunk"]].assign(chunks=len(document), a=states[:-1, 0], b=states[:-1, 1], c=states[1:, 0], d=states[1:, 1])
 
 
 def _traced(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for r in batch.itertuples():
             source, target = ((x - r.origin, y - r.origin) for x, y in ((r.a, r.b), (r.c, r.d)))
-            yield pd.DataFrame({"id": [r.id], "chunk": [r.chunk], "ids": [trace(_model(model), r.text, r.end, source, target)]})
+            yield pd.DataFrame({"id": [r.id], "chunk": [r.chunk], "chunks": [r.chunks], "ids": [trace(_model(model), r.text, r.end, source, target)]})
 
 
 def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, chunk, ids) of all documents: the ids of a document are those of its chunks in order.
+    """(id, chunk, chunks, ids) of all documents: the ids of a document are those of its `chunks` chunks in order.
 
     They equal the library's ids of the whole text. A null or empty text has one chunk without ids. `key` must be a
     whole number that no two giant documents share; rows without it are left out.
@@ -206,8 +208,8 @@ def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK, key: str = "
     giant = F.char_length("text") > chunk
     chunks = materialise(_cut(rows.filter(giant), model, chunk).repartition("id", "chunk"))
     matrices = chunks.mapInPandas(lambda b: _matrices(b, model), "id long, chunk int, length long, entries array<array<long>>")
-    states = matrices.groupBy("id").applyInPandas(_states, "id long, chunk int, a long, b long, c long, d long")
-    traced = chunks.join(states, ["id", "chunk"]).mapInPandas(lambda b: _traced(b, model), "id long, chunk int, ids array<int>")
+    states = matrices.groupBy("id").applyInPandas(_states, "id long, chunk int, chunks int, a long, b long, c long, d long")
+    traced = chunks.join(states, ["id", "chunk"]).mapInPandas(lambda b: _traced(b, model), _ENCODED)
     return _encode_short(rows.filter(~giant), model).unionByName(traced)
 
 
@@ -217,12 +219,12 @@ def decoder(model: bytes) -> Callable[[list[list[int]]], list[str]]:
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
-    """(id, text) of every document of `encode_texts`; its chunks come together before they are decoded."""
-    whole = encoded.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("chunks")).select("id", F.flatten("chunks.ids").alias("ids"))
+    """(id, text) of every document of `encode_texts`; the chunks of a giant one come together before they are decoded."""
+    giants = encoded.filter("chunks > 1").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("chunks")).select("id", F.flatten("chunks.ids").alias("ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = decoder(model)(batch.column("ids").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 
-    return whole.mapInArrow(decode, "id long, text string")
+    return encoded.filter("chunks = 1").select("id", "ids").union(giants).mapInArrow(decode, "id long, text string")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackrank.llm import cover_tree, page_archive, packing, personal_data, piece_scan, quality, simhash, token_counts, token_files
-from stackrank.llm.components import materialise
 from stackrank.llm.files import new_shared_folder
 from stackrank.llm.pieces import read_tokenizer, tokenizer_path
 
@@ -68,7 +67,9 @@ def sentence_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Encodes all documents into sentence pieces, decodes them, and compares the texts: n_pieces and `restored`."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     model = read_tokenizer(tokenizer_path("piece_bpe_32k.model"))
-    encoded = materialise(piece_scan.encode_texts(docs, model))
+    folder = new_shared_folder(spark, "sentence-pieces")
+    piece_scan.encode_texts(docs, model).write.parquet(folder)
+    encoded = spark.read.parquet(folder)
     counts = encoded.groupBy("id").agg(F.sum(F.size("ids")).cast("long").alias("n_pieces"))
     decoded = piece_scan.decode_texts(encoded, model).select("id", F.xxhash64("text").alias("decoded"))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("original"))
