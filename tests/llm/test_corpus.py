@@ -72,7 +72,7 @@ def test_token_counts_equal_the_library(docs, byte_bpe, library):
 
 
 def test_pieces_give_the_ids_of_whole_texts(byte_bpe, library):
-    texts = [t or "" for t in TEXTS]
+    texts = [*(t or "" for t in TEXTS), "a → b →→ c ★ d", " → ", "x • я Я y →"]  # with the marks that stand between pieces
     assert all(" ".join(split_pieces(t)) == t for t in texts)
     ids, counts = PieceMemo(library_encoder(byte_bpe)).of_texts(texts)
     want = [library.encode(t, add_special_tokens=False).ids for t in texts]
