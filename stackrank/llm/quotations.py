@@ -1,8 +1,9 @@
 """Conversations without quotations: quoted passages are linked to the messages that they come from.
 
 Replies often repeat what they answer, in lines that begin with ">", one for each level. The passages of every message are
-parsed by level, and their normalised text is hashed. A quoted passage belongs to the first message of the conversation
-that says it itself. All steps are Spark column expressions, joins and aggregations.
+parsed by level. A reply may quote a whole message or parts of it, so the words of each level are hashed as a whole and by
+paragraph, line and sentence. What a level quotes comes from the message that says most of it itself. All steps are Spark
+column expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ _MARKS = r"^\s*((?:>\s?)+)"
 #: Lines that introduce a quotation, such as "On Monday, Ann wrote:".
 _INTRODUCTION = r"(?m)^[^\n>]{0,200}\b(?:wrote|schrieb|a écrit|escribió)\s*:[ \t]*$\n?"
 
+_PARAGRAPH_END = r"\n\s*\n"
+_SENTENCE_END = r"(?<=[.!?…][\"'”»)]?)\s+|(?<=[。！？])"
+#: What separates the parts that may be quoted by themselves. Sentences may run over line ends, or end with a line without a full stop.
+_SEPARATORS = (_PARAGRAPH_END, r"\n", f"{_PARAGRAPH_END}|{_SENTENCE_END}", rf"\n|{_SENTENCE_END}")
+
 
 def _level(line: Column) -> Column:
     return F.char_length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), "[^>]", ""))
@@ -45,30 +51,47 @@ def parse_quotations(text: Column) -> Column:
     return F.when(text.contains(">"), quoted).otherwise(plain)
 
 
-def own_words(passages: Column) -> Column:
-    """The text outside all quotations, without lines that only introduce one."""
-    own = F.array_join(F.transform(F.filter(passages, lambda p: p.level == 0), lambda p: p.text), "\n")
+def words_at(passages: Column, level: Column) -> Column:
+    """The text of all passages of a level, without lines that only introduce a quotation."""
+    own = F.array_join(F.transform(F.filter(passages, lambda p: p.level == level), lambda p: p.text), "\n")
     return F.trim(F.regexp_replace(own, F.when(F.size(passages) > 1, _INTRODUCTION).otherwise(r"\z"), ""))
 
 
+def _parts(text: Column) -> Column:
+    """Hash and size of the whole text and of each of its parts, as distinct structs."""
+    parts = F.transform(F.concat(F.array(text), *[F.split(text, s) for s in _SEPARATORS]), _normal)
+    return F.transform(F.filter(F.array_distinct(parts), lambda p: p != ""), lambda p: F.struct(F.xxhash64(p).alias("hash"), F.char_length(p).alias("size")))
+
+
+def _link_levels(parsed: DataFrame) -> DataFrame:
+    """(conv_id, turn, row, quotes) of all rows that quote earlier messages: a struct (level, turn) for each level."""
+    levels = F.array_distinct(F.transform("passages", lambda p: p.level))
+    texts = parsed.select("conv_id", "turn", "row", F.explode(F.transform(levels, lambda n: F.struct(n.alias("level"), words_at(F.col("passages"), n).alias("text")))).alias("at"))
+    parts = texts.select("conv_id", "turn", "row", "at.level", F.explode(_parts(F.col("at.text"))).alias("part")).select("conv_id", "turn", "row", "level", "part.*")
+    said = parts.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
+    found = parts.filter("level > 0").join(said, ["conv_id", "hash"]).filter(F.col("source") < F.col("turn"))
+    sources = found.groupBy("conv_id", "turn", "row", "level", "source").agg(F.sum("size").alias("size"))
+    best = sources.groupBy("conv_id", "turn", "row", "level").agg(F.max(F.struct("size", "source")).alias("best"))
+    return best.groupBy("conv_id", "turn", "row").agg(F.sort_array(F.collect_list(F.struct("level", F.col("best.source").alias("turn")))).alias("quotes"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Every row of `messages` (conv_id, turn, role, text) without its quotations, and the turn that it answers.
 
-    Columns: conv_id, turn, role, text, reply_to (null if it quotes nothing that was said before), quote_levels and
-    chat (the message in chat markup). A message answers the latest earlier message that it quotes at its outermost
-    level. In the order of (conv_id, turn) each message follows the one it answers. Null texts count as empty; rows
-    without a conversation or turn stay, but link to nothing. Of rows that repeat a turn, each is linked by itself.
+    Columns: conv_id, turn, role, text, reply_to (null if it quotes nothing that was said before), quotes (the turn that each
+    quoted level comes from), quote_levels and chat (the message in chat markup). A level comes from the earlier message
+    that says most of it, counted in characters of equal parts, and from the latest one of equals. A message answers
+    the one that its outermost level with a known source comes from. In the order of (conv_id, turn) each message follows
+    the one it answers. Null texts count as empty; rows without a conversation or turn stay, but link to nothing. Of rows
+    that repeat a turn, each is linked by itself.
     """
-    parsed = messages.select("conv_id", "turn", "role", parse_quotations(F.coalesce("text", F.lit(""))).alias("passages")).withColumn("text", own_words(F.col("passages")))
-    said = parsed.select("conv_id", "turn", F.xxhash64(_normal(F.col("text"))).alias("hash")).filter("turn is not null")
-    said = said.groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    outermost = F.filter("passages", lambda p: (p.level == 1) & (_normal(p.text) != ""))
-    quotes = parsed.select("conv_id", "turn", F.explode(outermost).alias("p")).select("conv_id", "turn", F.xxhash64(_normal(F.col("p.text"))).alias("hash"))
-    links = quotes.join(said, ["conv_id", "hash"]).filter(F.col("source") < F.col("turn")).groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to"))
+    whole = F.coalesce("text", F.lit(""))
+    parsed = messages.select("conv_id", "turn", "role", F.xxhash64(whole).alias("row"), parse_quotations(whole).alias("passages"))
+    rows = parsed.withColumn("text", words_at(F.col("passages"), F.lit(0))).join(_link_levels(parsed), ["conv_id", "turn", "row"], "left")
     levels = F.array_max(F.transform("passages", lambda p: p.level))
     role = F.coalesce("role", F.lit("user"))
-    return parsed.join(links, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", "role", "text", "reply_to", levels.alias("quote_levels"),
+    return rows.select(
+        "conv_id", "turn", "role", "text", F.get("quotes", F.lit(0))["turn"].alias("reply_to"), "quotes", levels.alias("quote_levels"),
         F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), "text", F.lit("<|im_end|>\n")).alias("chat"),
     )
 

@@ -188,6 +188,22 @@ def test_replies_link_to_the_messages_they_quote(spark):
     assert found[2, 0] == ("", None, 0) and found[2, 1] == ("a > b", None, 0)
 
 
+def linked(spark, *texts):
+    """reply_to and quotes of one conversation with these made-up messages."""
+    rows = [(1, i, "user", t) for i, t in enumerate(texts)]
+    out = quotations.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    return [r.reply_to for r in out], [[tuple(q) for q in r.quotes or []] for r in out]
+
+
+def test_replies_link_to_the_messages_they_quote_in_part(spark):
+    replies, quotes = linked(
+        spark, "Hello all\nWhere do we meet? I can\nbring the maps.\n\nAnn", "> Where do we meet?\nAt the bridge.\n> I can bring the maps.\nPlease do.",
+        ">> Where do we meet?\n> At the bridge.\nFine.\n>> I can bring the maps.\n> Please do.\nI will.", "> Fine.\n> I will.\nGood.", "> I can bring\n> the maps.\nTwo, please.", ">> Please do.\n> (cut)\nOh.",
+    )
+    assert replies == [None, 0, 1, 2, 0, 1]
+    assert quotes[2] == [(1, 1), (2, 0)]
+
+
 def test_nearest_vectors_match_all_scores(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(400, 5)), 1)  # rounded, so that scores tie
