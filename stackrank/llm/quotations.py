@@ -8,7 +8,7 @@ column expressions, joins and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MARKS = r"^\s*((?:>\s?)+)"
@@ -20,6 +20,9 @@ _SENTENCE_END = r"(?<=[.!?…][\"'”»)]?)\s+|(?<=[。！？])"
 #: What separates the parts that may be quoted by themselves. Sentences may run over line ends, or end with a line without a full stop.
 _SEPARATORS = (_PARAGRAPH_END, r"\n", f"{_PARAGRAPH_END}|{_SENTENCE_END}", rf"\n|{_SENTENCE_END}")
 
+#: Turns that are searched together for the latest one with a text.
+TURNS = 256
+
 
 def _level(line: Column) -> Column:
     return F.char_length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), "[^>]", ""))
@@ -63,13 +66,26 @@ def _parts(text: Column) -> Column:
     return F.transform(F.filter(F.array_distinct(parts), lambda p: p != ""), lambda p: F.struct(F.xxhash64(p).alias("hash"), F.char_length(p).alias("size")))
 
 
+def _with_sources(parts: DataFrame) -> DataFrame:
+    """The quoted ones of `parts`, with the latest earlier turn that says the same itself as `source`, null if none does.
+
+    Turns are searched in blocks, then blocks by their last such turn, so that a text that a very long conversation keeps
+    repeating isn't searched by one task. No pairs of equal texts are made.
+    """
+    block = ["conv_id", "hash", "block"]
+    parts = parts.withColumn("block", F.floor(F.col("turn") / TURNS)).withColumn("said", F.when(F.col("level") == 0, F.col("turn")))
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    near = parts.withColumn("near", F.max("said").over(earlier(block, "turn"))).filter("level > 0")
+    blocks = parts.groupBy(*block).agg(F.max("said").alias("said")).select(*block, F.max("said").over(earlier(block[:2], "block")).alias("far"))
+    return near.join(blocks.filter("far is not null"), block, "left").withColumn("source", F.coalesce("near", "far"))
+
+
 def _link_levels(parsed: DataFrame) -> DataFrame:
     """(conv_id, turn, row, quotes) of all rows that quote earlier messages: a struct (level, turn) for each level."""
     levels = F.array_distinct(F.transform("passages", lambda p: p.level))
     texts = parsed.select("conv_id", "turn", "row", F.explode(F.transform(levels, lambda n: F.struct(n.alias("level"), words_at(F.col("passages"), n).alias("text")))).alias("at"))
     parts = texts.select("conv_id", "turn", "row", "at.level", F.explode(_parts(F.col("at.text"))).alias("part")).select("conv_id", "turn", "row", "level", "part.*")
-    said = parts.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    found = parts.filter("level > 0").join(said, ["conv_id", "hash"]).filter(F.col("source") < F.col("turn"))
+    found = _with_sources(parts.filter("conv_id is not null and turn is not null")).filter("source is not null")
     sources = found.groupBy("conv_id", "turn", "row", "level", "source").agg(F.sum("size").alias("size"))
     best = sources.groupBy("conv_id", "turn", "row", "level").agg(F.max(F.struct("size", "source")).alias("best"))
     return best.groupBy("conv_id", "turn", "row").agg(F.sort_array(F.collect_list(F.struct("level", F.col("best.source").alias("turn")))).alias("quotes"))

@@ -204,6 +204,13 @@ def test_replies_link_to_the_messages_they_quote_in_part(spark):
     assert quotes[2] == [(1, 1), (2, 0)]
 
 
+def test_replies_link_to_the_latest_of_equal_messages(spark, monkeypatch):
+    texts = ["Yes", "No", "Yes", "> yes\nSure?", "Yes", "Well", "Hm", "> No\nWhy?", "> Yes\nFine.", "> Why?\nYes", "> Yes\nYes"]
+    for turns in (2, 256):  # with sources in the same and in earlier blocks
+        monkeypatch.setattr(quotations, "TURNS", turns)
+        assert linked(spark, *texts)[0] == [None, None, None, 2, None, None, None, 1, 4, 7, 9]
+
+
 def test_nearest_vectors_match_all_scores(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(400, 5)), 1)  # rounded, so that scores tie
