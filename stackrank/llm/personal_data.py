@@ -213,7 +213,40 @@ KINDS = {
     "phone": Kind(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", _is_phone, _phone),
     "card": Kind(r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)", _is_card, _card),
 }
-ANY = "|".join(kind.pattern for kind in KINDS.values())
+#: Kinds whose end shows only by their check digits, as another number or word may follow (an expiry date, a currency).
+CHECKED = ("account", "card")
+OTHERS = "|".join(kind.pattern for name, kind in KINDS.items() if name not in CHECKED)
+_ACCOUNT_RUN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+#: The longest run from each place where a number may begin, with the character after it, and the beginnings that may be the number.
+RUNS = {
+    "account": (rf"(?<!\w)(?=({_ACCOUNT_RUN}\w?))", [rf"^[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{{n}}}{tail}(?!\w)" for n in range(7, 1, -1) for tail in (" ?[A-Z0-9]{1,3}", "")]),
+    # The usual lengths come first: a longer number that passes by chance would take a part of what follows.
+    "card": (r"(?<![\w-])(?=(\d(?:[ -]?\d){12,18}\w?))", [rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\w)" for n in (16, 15, 14, 13, 19, 18, 17)]),
+}
+#: Countries and the length of their account numbers.
+ACCOUNT_LENGTHS = (
+    "NO15 BE16 DK18 FI18 FK18 FO18 GL18 NL18 SD18 MK19 SI19 AT20 BA20 EE20 KZ20 LT20 LU20 MN20 XK20 CH21 HR21 LI21 LV21 "
+    "BG22 BH22 CR22 DE22 GB22 GE22 IE22 ME22 RS22 VA22 AE23 GI23 IL23 IQ23 OM23 SO23 TL23 AD24 CZ24 ES24 MD24 PK24 RO24 SA24 "
+    "SE24 SK24 TN24 VG24 LY25 PT25 ST25 IS26 TR26 BI27 DJ27 FR27 GR27 IT27 MC27 MR27 SM27 AL28 AZ28 BY28 CY28 DO28 GT28 HN28 "
+    "HU28 LB28 NI28 PL28 SV28 BR29 EG29 PS29 QA29 UA29 JO30 KW30 MU30 YE30 MT31 SC31 LC32 RU33"
+)
+
+
+def _checked_numbers(whole: Column, name: str) -> Column:
+    """All texts in `whole` that are valid numbers of a kind, the likelier of two with one beginning first."""
+    run, beginnings = RUNS[name]
+    starts = lambda found: F.array_compact(F.array(*[F.regexp_substr(found, F.lit(b)) for b in beginnings]))
+    valid = F.filter(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(whole, F.lit(run), 1), starts))), KINDS[name].valid)
+    if name != "account":
+        return valid
+    usual = lambda found: F.lit(ACCOUNT_LENGTHS).contains(F.concat(F.substring(found, 1, 2), F.length(F.replace(found, F.lit(" "), F.lit(""))).cast("string")))
+    return F.concat(F.filter(valid, usual), F.filter(valid, lambda found: ~usual(found)))
+
+
+def _any(whole: Column) -> Column:
+    """The pattern of all personal data in `whole`: its own valid numbers, and the kinds that a pattern alone can end."""
+    numbers = F.concat(*[_checked_numbers(whole, name) for name in CHECKED])
+    return F.concat_ws("|", F.lit(OTHERS), F.transform(numbers, lambda n: F.concat(F.lit(r"(?<!\w)"), n, F.lit(r"(?!\w)"))))
 
 
 def _pseudonym(found: Column, key: str) -> Column:
@@ -231,6 +264,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     A null text stays null. Values that fail their checks, such as card numbers with a wrong check digit, stay.
     """
     whole = F.col(text)
-    gaps, found = F.split(whole, ANY, -1), F.regexp_extract_all(whole, F.lit(ANY), 0)
-    new = F.array_join(F.zip_with(gaps, found, lambda gap, value: F.concat(gap, F.coalesce(_pseudonym(value, key), F.lit("")))), "")
+
+    def replaced(pattern: Column) -> Column:
+        gaps, found = F.split(whole, pattern, -1), F.regexp_extract_all(whole, pattern, 0)
+        return F.array_join(F.zip_with(gaps, found, lambda gap, value: F.concat(gap, F.coalesce(_pseudonym(value, key), F.lit("")))), "")
+
+    new = F.transform(F.array(_any(whole)), replaced)[0]
     return docs.withColumn(text, F.when(whole.rlike("[0-9@=:]"), new).otherwise(whole))

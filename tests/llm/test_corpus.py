@@ -90,6 +90,21 @@ def test_pseudonyms_hide_valid_values_and_keep_their_format(spark):
     assert out[3:] == texts[3:]
 
 
+def test_pseudonyms_hide_numbers_next_to_other_numbers_and_words(spark):
+    # Well-known sample numbers, not those of persons.
+    card, account = "4111 1111 1111 1111", "ES91 2100 0418 4502 0005 1332"
+    texts = [f"{card}{rest}" for rest in ("", " 12/27", " 123", "-123", " 7 pieces", " 10.20.30.40", " 29.02.1984")] + [f"12 {card} x", f"{card} {card} 99"]
+    texts += [f"{account}{rest}" for rest in ("", " EUR", " EURO PAID", " 100 EUR", "\nBIC")] + ["DE89370400440532013000 EUR 5", f"{card[:-1]}2 12/27"]
+    out = [r.text for r in personal_data.pseudonymise(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string"), "k").orderBy("id").collect()]
+    new, other = out[0], out[9]
+    assert new != card and other != account
+    assert out[1:5] == [f"{new} 12/27", f"{new} 123", f"{new}-123", f"{new} 7 pieces"]
+    assert out[5].startswith(new) and "10.20.30.40" not in out[5] and out[6].startswith(new) and "29.02.1984" not in out[6]
+    assert out[7:9] == [f"12 {new} x", f"{new} {new} 99"]
+    assert out[10:14] == [f"{other} EUR", f"{other} EURO PAID", f"{other} 100 EUR", f"{other}\nBIC"]
+    assert re.fullmatch(r"DE\d{20} EUR 5", out[14]) and out[14] != texts[14] and out[15] == texts[15]
+
+
 def test_digit_permutation_has_no_collisions(spark):
     rows = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d")).select(personal_data.permute_digits(F.col("d"), "k", "t").alias("p"))
     assert {r.p for r in rows.collect()} == {f"{i:03d}" for i in range(1000)}
