@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackrank.llm.components import connected_components, materialise
+from stackrank.llm.files import new_shared_folder
 from stackrank.llm.pieces import small_batches
 
 SEED = 42
@@ -139,6 +140,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int, radius: int, key:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with the document of the smallest id of each group only. Rows without an id stay."""
-    copies = group_near_duplicates(docs, shingle_words, radius, key, text).filter("id <> component").select(F.col("id").alias(key))
-    return docs.join(copies, key, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """`docs` with one row of each group only: that of the smallest id, where rows without an id come last.
+
+    Rows are told apart by numbers of their own, so ids may repeat or be missing.
+    """
+    folder = new_shared_folder(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    groups = group_near_duplicates(rows.select("row", F.col("doc")[text].alias("text")), shingle_words, radius, "row", "text").select(F.col("id").alias("row"), "component")
+    ids = rows.select("row", F.col("doc")[key].alias("id"))
+    first = groups.join(ids, "row").groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")

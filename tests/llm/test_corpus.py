@@ -126,6 +126,13 @@ def test_near_duplicate_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_one_row_of_each_group_stays_if_ids_repeat_or_are_missing(spark):
+    a, b, c = words(1, 80), words(2, 80), words(4, 80)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, TEXTS[-1]), (None, TEXTS[-1])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, TEXTS[-1])], key=str)
+
+
 def test_tiles_link_a_large_group_with_few_links():
     base = np.uint64(0x123456789ABCDEF)
     near = np.array([base ^ np.uint64(1 << b) for b in range(64)], np.uint64)
