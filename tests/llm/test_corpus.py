@@ -159,6 +159,22 @@ def test_packing_is_valid_and_close_to_the_least_number_of_bins(seed):
         assert offsets[own].tolist() == (np.cumsum(lengths[own]) - lengths[own]).tolist()
 
 
+def test_packing_fills_sequences_from_the_whole_corpus(spark, byte_bpe):
+    counts = np.zeros(2049, np.int64)
+    counts[[1100, 948, 300, 2048, 7]] = 70_000, 70_000, 90_001, 500, 12_345
+    plan = packing.plan_sequences(counts, 2048)
+    lengths = np.repeat(np.arange(2049), counts)
+    sequences, offsets = packing.find_places(plan, lengths, np.concatenate([np.arange(n) for n in counts]))
+    order = np.lexsort([offsets, sequences])
+    ends, same = (offsets + lengths)[order], np.diff(sequences[order]) == 0
+    assert (offsets[order][1:][same] == ends[:-1][same]).all() and ends.max() <= 2048 and not offsets[order][1:][~same].any()
+    assert len(np.unique(sequences)) == 500 + 70_000 + 15_001  # full pieces, pairs 1100 + 948, and six of 300 with short ones
+    # Long texts lie in one partition and short ones in the other.
+    texts = spark.createDataFrame([(i, "a " * (69 if i < 40 else 49)) for i in range(80)], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    packed = packing.pack_documents(texts, byte_bpe, 128).agg(F.sum("length"), F.countDistinct("sequence_id"), F.countDistinct("sequence_id", "offset"), F.count("*")).first()
+    assert packed[1] <= -(-packed[0] // 128) + 1 and packed[2] == packed[3] == 80
+
+
 def test_packed_pieces_restore_all_ids(docs, byte_bpe, library):
     found = {}
     for r in packing.pack_documents(docs, byte_bpe, 128).orderBy("doc_id", "piece").collect():
