@@ -139,8 +139,9 @@ def _model(model: bytes) -> BytePairModel:
     return BytePairModel(model)
 
 
-_ENCODED = "id long, chunk int, chunks int, ids array<int>"
-_CHUNK = "id long, chunk int, origin long, text string, start int, end int, length long"
+_TRACED = "row long, chunk int, chunks int, ids array<int>"
+_ENCODED = "row long, id long, digest long, chunk int, chunks int, ids array<int>"
+_CHUNK = "row long, id long, digest long, chunk int, origin long, text string, start int, end int, length long"
 
 
 def _encode_short(texts: DataFrame, model: bytes) -> DataFrame:
@@ -148,8 +149,8 @@ def _encode_short(texts: DataFrame, model: bytes) -> DataFrame:
         library = _model(model).library
         for batch in small_batches(batches):
             ids = library.encode(batch.column("text").to_pylist(), num_threads=1)
-            columns = [batch.column("id"), pa.array([0] * len(ids), pa.int32()), pa.array([1] * len(ids), pa.int32()), pa.array(ids, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "chunk", "chunks", "ids"])
+            columns = [*(batch.column(c) for c in ("row", "id", "digest")), pa.array([0] * len(ids), pa.int32()), pa.array([1] * len(ids), pa.int32()), pa.array(ids, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "digest", "chunk", "chunks", "ids"])
 
     return texts.mapInArrow(encode, _ENCODED)
 
@@ -165,9 +166,9 @@ def _cut(texts: DataFrame, model: bytes, size: int) -> DataFrame:
                 for chunk, start in enumerate(range(0, len(text), size)):
                     end, origin = min(start + size, len(text)), max(0, start - judge.longest)
                     part = text[origin : end + judge.longest]
-                    yield pa.RecordBatch.from_pylist([dict(id=row["id"], chunk=chunk, origin=origin, text=part, start=start - origin, end=end - origin, length=len(text))])
+                    yield pa.RecordBatch.from_pylist([dict(row=row["row"], id=row["id"], digest=row["digest"], chunk=chunk, origin=origin, text=part, start=start - origin, end=end - origin, length=len(text))])
 
-    fields = pa.schema([("id", pa.int64()), ("chunk", pa.int32()), ("origin", pa.int64()), ("text", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("length", pa.int64())])
+    fields = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("digest", pa.int64()), ("chunk", pa.int32()), ("origin", pa.int64()), ("text", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("length", pa.int64())])
     return texts.mapInArrow(lambda batches: (b.cast(fields) for b in cut(batches)), _CHUNK)
 
 
@@ -176,7 +177,7 @@ def _matrices(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.Data
         for row in batch.itertuples():
             entries = transfer(_model(model), row.text, row.start, row.end, row.chunk == 0)
             flat = [[x + row.origin for x in (*a, *b)] for a, b in entries]
-            yield pd.DataFrame({"id": [row.id], "chunk": [row.chunk], "length": [row.length], "entries": [flat]})
+            yield pd.DataFrame({"row": [row.row], "chunk": [row.chunk], "length": [row.length], "entries": [flat]})
 
 
 def _states(document: pd.DataFrame) -> pd.DataFrame:
@@ -188,29 +189,35 @@ def _states(document: pd.DataFrame) -> pd.DataFrame:
         for a, b, c, d in entries:
             matrices[-1].setdefault((a, b), set()).add((c, d))
     states = np.array(states_of_cuts(matrices, int(document.length.iloc[0])))
-    return document[["id", "chunk"]].assign(chunks=len(document), a=states[:-1, 0], b=states[:-1, 1], c=states[1:, 0], d=states[1:, 1])
+    return document[["row", "chunk"]].assign(chunks=len(document), a=states[:-1, 0], b=states[:-1, 1], c=states[1:, 0], d=states[1:, 1])
 
 
 def _traced(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for r in batch.itertuples():
             source, target = ((x - r.origin, y - r.origin) for x, y in ((r.a, r.b), (r.c, r.d)))
-            yield pd.DataFrame({"id": [r.id], "chunk": [r.chunk], "chunks": [r.chunks], "ids": [trace(_model(model), r.text, r.end, source, target)]})
+            yield pd.DataFrame({"row": [r.row], "chunk": [r.chunk], "chunks": [r.chunks], "ids": [trace(_model(model), r.text, r.end, source, target)]})
 
 
 def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, chunk, chunks, ids) of all documents: the ids of a document are those of its `chunks` chunks in order.
+    """(row, id, digest, chunk, chunks, ids) of all documents: the ids of a document are those of its `chunks` chunks in order.
 
-    They equal the library's ids of the whole text. A null or empty text has one chunk without ids. `key` must be a
-    whole number that no two giant documents share; rows without it are left out.
+    They equal the library's ids of the whole text. A null or empty text has one chunk without ids. `row` is a number of
+    the document's own, as `id` (the `key` as a whole number) may repeat or be missing; `digest` is xxhash64 of its text.
+    Rows are numbered as they are encoded, so the result must be stored before it is read twice.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("id is not null")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.xxhash64(whole).alias("digest"), whole.alias("text"))
     giant = F.char_length("text") > chunk
-    chunks = materialise(_cut(rows.filter(giant), model, chunk).repartition("id", "chunk"))
-    matrices = chunks.mapInPandas(lambda b: _matrices(b, model), "id long, chunk int, length long, entries array<array<long>>")
-    states = matrices.groupBy("id").applyInPandas(_states, "id long, chunk int, chunks int, a long, b long, c long, d long")
-    traced = chunks.join(states, ["id", "chunk"]).mapInPandas(lambda b: _traced(b, model), _ENCODED)
-    return _encode_short(rows.filter(~giant), model).unionByName(traced)
+    # Even and odd numbers, as giant documents are numbered and stored before the others.
+    numbered = lambda rows, odd: rows.withColumn("row", F.col("row") * 2 + odd)
+    chunks = materialise(_cut(numbered(rows.filter(giant), 1), model, chunk).repartition("row", "chunk"))
+    scanned = chunks.select("row", "chunk", "origin", "text", "start", "end", "length")
+    matrices = scanned.mapInPandas(lambda b: _matrices(b, model), "row long, chunk int, length long, entries array<array<long>>")
+    states = matrices.groupBy("row").applyInPandas(_states, "row long, chunk int, chunks int, a long, b long, c long, d long")
+    traced = scanned.join(states, ["row", "chunk"]).mapInPandas(lambda b: _traced(b, model), _TRACED)
+    traced = traced.join(chunks.select("row", "chunk", "id", "digest"), ["row", "chunk"]).select("row", "id", "digest", "chunk", "chunks", "ids")
+    return _encode_short(numbered(rows.filter(~giant), 0), model).unionByName(traced)
 
 
 def decoder(model: bytes) -> Callable[[list[list[int]]], list[str]]:
@@ -219,12 +226,14 @@ def decoder(model: bytes) -> Callable[[list[list[int]]], list[str]]:
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
-    """(id, text) of every document of `encode_texts`; the chunks of a giant one come together before they are decoded."""
-    giants = encoded.filter("chunks > 1").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("chunks")).select("id", F.flatten("chunks.ids").alias("ids"))
+    """(row, id, digest, n_pieces, text) of every document of `encode_texts`; the chunks of a giant one come together before they are decoded."""
+    own = ["row", "id", "digest"]
+    giants = encoded.filter("chunks > 1").groupBy(*own).agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("chunks")).select(*own, F.flatten("chunks.ids").alias("ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = decoder(model)(batch.column("ids").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+            ids = batch.column("ids").to_pylist()
+            columns = [*(batch.column(c) for c in own), pa.array(map(len, ids), pa.int64()), pa.array(decoder(model)(ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*own, "n_pieces", "text"])
 
-    return encoded.filter("chunks = 1").select("id", "ids").union(giants).mapInArrow(decode, "id long, text string")
+    return encoded.filter("chunks = 1").select(*own, "ids").union(giants).mapInArrow(decode, "row long, id long, digest long, n_pieces long, text string")

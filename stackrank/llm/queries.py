@@ -69,11 +69,8 @@ def sentence_pieces(spark: SparkSession, tables: str) -> DataFrame:
     model = read_tokenizer(tokenizer_path("piece_bpe_32k.model"))
     folder = new_shared_folder(spark, "sentence-pieces")
     piece_scan.encode_texts(docs, model).write.parquet(folder)
-    encoded = spark.read.parquet(folder)
-    counts = encoded.groupBy("id").agg(F.sum(F.size("ids")).cast("long").alias("n_pieces"))
-    decoded = piece_scan.decode_texts(encoded, model).select("id", F.xxhash64("text").alias("decoded"))
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("original"))
-    return texts.join(counts, "id").join(decoded, "id").select(F.col("id").alias("doc_id"), "n_pieces", (F.col("original") == F.col("decoded")).alias("restored"))
+    decoded = piece_scan.decode_texts(spark.read.parquet(folder), model)
+    return decoded.select(F.col("id").alias("doc_id"), "n_pieces", (F.col("digest") == F.xxhash64("text")).alias("restored"))
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -214,6 +214,19 @@ def test_chunks_encode_like_whole_texts(docs, byte_bpe):
     assert restored == {i: library.decode(library.encode(t or "")) for i, t in enumerate(TEXTS)}
 
 
+def test_repeated_ids_keep_their_own_pieces(spark, byte_bpe):
+    model = read_tokenizer(tokenizer_path("piece_bpe_32k.model"))
+    library = piece_scan.BytePairModel(model).library
+    rows = [(1, words(5, 300)), (1, words(5, 300)), (1, words(6, 300)), (2, "short"), (2, "short"), (None, words(7, 300)), (None, "x")]
+    encoded = piece_scan.encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), model, chunk=700).localCheckpoint()
+    found = {}
+    for r in encoded.orderBy("row", "chunk").collect():
+        found.setdefault((r.row, r.id), []).extend(r.ids)
+    assert sorted((str(i), ids) for (_, i), ids in found.items()) == sorted((str(i), library.encode(t)) for i, t in rows)
+    restored = piece_scan.decode_texts(encoded, model).collect()
+    assert sorted((str(r.id), r.text) for r in restored) == sorted((str(i), t) for i, t in rows)
+
+
 def test_replies_link_to_the_messages_they_quote(spark):
     rows = [
         (1, 0, "user", "How do I sort  a list?"), (1, 1, "assistant", "> how do I sort a list?\nUse sorted."), (1, 2, "user", "Ann wrote:\n>> How do I sort a list?\n> Use sorted.\nThanks!"),
