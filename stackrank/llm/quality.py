@@ -17,6 +17,8 @@ WHITESPACE = r"[\x20\x09-\x0D]+"
 #: Greatest number of words of one text (about 400 MB of prose).
 PLACES = 2**26
 SYMBOLS = r"[#*$%&|<>]"
+#: Languages of the stop words. Texts that are marked as another language need none of them.
+LANGUAGES = ("en", "fr", "de", "es")
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the be to of and that have with in is for on "
@@ -115,13 +117,19 @@ def count_features(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.select("doc", *[counts[c].cast("long").alias(c) for c in COUNTS])
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", lang: str = "lang") -> DataFrame:
     """`doc` (the whole row as a struct), COUNTS, `base_failed` and `kept` for every row of `docs`.
 
-    Null and empty texts have no words, so the base rejects them. Rows that are equal get equal verdicts.
+    Null and empty texts have no words, so the base rejects them. Rows that are equal get equal verdicts. Stop words are
+    required where column `lang` names one of LANGUAGES, is null or is missing.
     """
     base = _failed(BASE_RULES)
-    return count_features(docs, text).select("doc", *COUNTS, base.alias("base_failed"), (~base & ~_failed(rules)).alias("kept"))
+    failed = _failed([r for r in rules if r.measure != "n_stop_words"])
+    listed = F.lit(True)
+    if lang in docs.columns:
+        listed = F.coalesce(F.lower(F.split(F.col("doc")[lang], "[-_]")[0]).isin(*LANGUAGES), F.lit(True))
+    failed = failed | (listed & _failed([r for r in rules if r.measure == "n_stop_words"]))
+    return count_features(docs, text).select("doc", *COUNTS, base.alias("base_failed"), (~base & ~failed).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:

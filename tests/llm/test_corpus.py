@@ -65,6 +65,14 @@ def test_quality_counts_match_plain_python(docs):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_stop_words_are_required_in_listed_languages_only(spark):
+    rng = random.Random(1)
+    text = " ".join("".join(rng.choices("абвгдежзик", k=6)) for _ in range(80))  # made-up words
+    langs = ["ru", "en", "de-AT", None]
+    kept = quality.keep_good_documents(spark.createDataFrame([(text, lang) for lang in langs], "text string, lang string"))
+    assert [r.lang for r in kept.collect()] == ["ru"]
+
+
 def test_token_counts_equal_the_library(docs, byte_bpe, library):
     rows = token_counts.count_tokens(docs, byte_bpe).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len(library.encode(t or "", add_special_tokens=False)) for i, t in enumerate(TEXTS)}
