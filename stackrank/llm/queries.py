@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackrank.llm import cover_tree, page_archive, packing, personal_data, piece_scan, quality, simhash, token_counts, token_files
+from stackrank.llm import cover_tree, minhash, page_archive, packing, personal_data, piece_scan, quality, simhash, token_counts, token_files
 from stackrank.llm.files import new_shared_folder
 from stackrank.llm.pieces import read_tokenizer, tokenizer_path
 
 #: Near duplicates: words of a shingle, and bits that two fingerprints may differ in.
 SHINGLE_WORDS, RADIUS = 4, 4
+#: Overlapping documents: words of a shingle, and hundredths of all shingles that two documents must share.
+SET_WORDS, SET_PERCENT = 2, 80
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
 #: Pseudonyms differ with the key; a production job passes its own secret one.
@@ -86,3 +88,9 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     digest = F.when(F.col("warc_type") == "response", F.sha1("payload")).otherwise(F.substring("payload_digest", 6, 40))
     size = F.when(F.col("warc_type") == "response", F.octet_length("payload")).otherwise(F.col("payload_length").cast("long"))
     return stored.select("page_id", size.cast("long").alias("payload_bytes"), digest.alias("payload_digest"), F.col("warc_type").alias("record_type"), F.col("refers_to_page").alias("refers_to"))
+
+
+def overlapping_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share four fifths of their word pairs: the group of each one, and whether it is the one to keep."""
+    groups = minhash.group_near_duplicates(_table(spark, tables, "documents"), SET_WORDS, SET_PERCENT)
+    return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
