@@ -25,8 +25,6 @@ from stackrank.llm.pieces import small_batches
 LETTERS = "A-Za-zÀ-ÿ"
 #: Different words that a worker counts before it hands them on, which bounds its memory.
 COUNTED_WORDS = 500_000
-#: A node this deep or less has its characters as number, with 21 bits for each; words are dealt by so many characters.
-PACKED = 3
 #: Nodes that one task may number.
 TASK_NODES = 2**42
 
@@ -48,12 +46,13 @@ def count_words(docs: DataFrame, text: str = "text", letters: str = LETTERS) ->
     return docs.select(F.col(f"`{text}`")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def number_nodes(words: DataFrame) -> DataFrame:
+def number_nodes(words: DataFrame, bits: int) -> DataFrame:
     """(id, nodes) for words (id, word): the numbers of a trie's nodes on the word's path, from the root on.
 
-    Words that share their first characters are numbered in one task, in order, so each one takes over the nodes that it shares
-    with the word before it. Nodes nearer to the root have their characters as number, which is the same in every task.
+    Nodes near the root have their characters as number, with `bits` for each: seven Latin letters fill a long. Words that share so many
+    characters are numbered in one task, in order, so that each one takes over the deeper nodes that it shares with the word before it.
     """
+    packed = 63 // bits
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, path = "", [0]
@@ -64,8 +63,8 @@ def number_nodes(words: DataFrame) -> DataFrame:
                 common = next((i for i, (a, b) in enumerate(zip(last, word)) if a != b), min(len(last), len(word)))
                 path = path[: common + 1]
                 for letter in word[common:]:
-                    if len(path) <= PACKED:
-                        path.append(path[-1] << 21 | ord(letter))
+                    if len(path) <= packed:
+                        path.append(path[-1] << bits | ord(letter))
                     else:
                         path.append(new)
                         new -= 1
@@ -73,14 +72,16 @@ def number_nodes(words: DataFrame) -> DataFrame:
                 paths.append(path)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(paths, pa.list_(pa.int64()))], ["id", "nodes"])
 
-    dealt = words.repartition(F.substring("word", 1, PACKED)).sortWithinPartitions("word")
+    dealt = words.repartition(F.substring("word", 1, packed)).sortWithinPartitions("word")
     return dealt.select("id", "word").mapInArrow(number, "id long, nodes array<long>")
 
 
 def _best_near_words(words: DataFrame) -> DataFrame:
     """(id, n_near, best) for words (id, word, n) that have near ones: their number, and (n, -id) of the most frequent."""
-    forward = number_nodes(words).withColumnRenamed("nodes", "before")
-    backward = number_nodes(words.select("id", F.reverse("word").alias("word"))).withColumnRenamed("nodes", "after")
+    widest = words.agg(F.max(F.array_max(F.transform(F.split("word", ""), lambda c: F.ascii(c))))).first()[0] or 1
+    bits = widest.bit_length()
+    forward = number_nodes(words, bits).withColumnRenamed("nodes", "before")
+    backward = number_nodes(words.select("id", F.reverse("word").alias("word")), bits).withColumnRenamed("nodes", "after")
     both = words.join(forward, "id").join(backward, "id").select("word", "before", "after", F.struct("n", (-F.col("id")).alias("order")).alias("own"))
     letters = F.length("word")
     letter = lambda i: F.substring("word", i + 1, F.lit(1))
