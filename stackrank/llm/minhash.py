@@ -4,9 +4,10 @@
 2. A signature holds the least value of the set under each of many universal hash functions. Two sets agree in one
    place of it with a probability equal to their similarity. Sets that agree in a whole band of places share a bucket.
 3. Each bucket's sets are checked against its first one: on the signatures, and, if they agree often enough, on the
-   whole sets. Connected components join what is linked.
-4. A set that misses its bucket's first one can still be linked to another. Buckets whose sets are in more than one component
-   are therefore compared in full, in tiles of bounded size. A pair of tiles returns only as many links as connect what belongs together.
+   whole sets.
+4. A set that misses its bucket's first one can still be linked to another. Where that happens, a bucket's sets are compared
+   with each other, in tiles of bounded size. A pair of tiles returns only as many links as connect what belongs together.
+5. Connected components join what is linked, by alternating large-star and small-star steps.
 
 Two sets of similarity 0.8 share no bucket with a probability of 2 in 10 million; any pair in a bucket is decided exactly.
 """
@@ -130,13 +131,13 @@ def link_sets(elements: np.ndarray, lengths: np.ndarray, percent: int) -> np.nda
 
 
 def _link_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    """Links (u, v) that connect the sets of each bucket, from its tiles (bucket, leading, part, nodes, sets).
+    """Links (u, v) that connect the sets of each cell, from its tiles (cell, leading, part, nodes, sets).
 
     Sets of tiles marked as leading are connected with each other already.
     """
-    left = tiles.select("bucket", *[F.col(c).alias(f"{c}_1") for c in ("leading", "part", "nodes", "sets")])
+    left = tiles.select("cell", *[F.col(c).alias(f"{c}_1") for c in ("leading", "part", "nodes", "sets")])
     later = F.struct("leading_1", "part_1") <= F.struct("leading", "part")
-    pairs = left.join(tiles, "bucket").filter(later & ~(F.col("leading") & F.col("leading_1")))
+    pairs = left.join(tiles, "cell").filter(later & ~(F.col("leading") & F.col("leading_1")))
     same = (F.col("leading") == F.col("leading_1")) & (F.col("part") == F.col("part_1"))
     empty = lambda column: F.when(~same, F.col(column))  # a tile that meets itself needs to come once only
 
@@ -153,6 +154,42 @@ def _link_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     return pairs.select("nodes", "sets", empty("nodes_1").alias("nodes_1"), empty("sets_1").alias("sets_1")).mapInArrow(link, "u long, v long")
 
 
+def _tiled(nodes: DataFrame) -> DataFrame:
+    """(cell, node, leading, part, moved) for (cell, node, size, leading): the tile of each set, and the elements that the cell's comparison moves."""
+    tiles = lambda leading: F.ceil(F.sum(F.when(F.col("leading") == leading, F.col("size")).otherwise(0)) / TILE_ELEMENTS)
+    cells = nodes.groupBy("cell").agg(tiles(True).alias("first"), tiles(False).alias("others"), (tiles(False) * F.sum("size")).alias("moved"))
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("leading"), F.col("first")).otherwise(F.col("others")))
+    return nodes.join(cells, "cell").select("cell", "node", "leading", part.alias("part"), "moved")
+
+
+def _cells(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """(cell, node, leading, part): sets to compare with each other, as some of a bucket's sets are not linked with its first one.
+
+    Buckets of near copies overlap in most of their sets, so connected buckets are one cell, unless comparing each bucket alone moves less
+    data. The leading sets of a cell are linked with one and the same set, and need no comparison with each other.
+    """
+    linked = links.select(F.col("u").alias("head"), F.col("v").alias("node"), F.lit(True).alias("linked"))
+    members = shared.filter("n > 2").join(linked, ["head", "node"], "left").withColumn("linked", F.col("linked").isNotNull() | (F.col("head") == F.col("node")))
+    closed = members.groupBy("bucket").agg(F.min("linked").alias("closed")).filter("not closed")
+    members = materialise(members.join(closed, "bucket").select("bucket", "head", "node", "size", "linked"))
+    wide = materialise(connected_components(members.select(F.col("head").alias("u"), F.col("node").alias("v"))).select("node", F.col("component").alias("cell")))
+
+    nodes = wide.join(members.select("node", "size").distinct(), "node")
+    stars = links.select(F.col("u").alias("main"), F.col("v").alias("node")).join(nodes, "node")
+    largest = stars.groupBy("cell", "main").agg(F.sum("size").alias("size")).groupBy("cell").agg(F.max(F.struct("size", "main")).alias("largest")).select("cell", "largest.main")
+    leading = stars.join(largest, ["cell", "main"]).select("node", F.lit(True).alias("leading"))
+    cells = materialise(_tiled(nodes.join(leading, "node", "left").withColumn("leading", F.col("leading").isNotNull())))
+    buckets = members.select(F.col("bucket").alias("cell"), "node", "size", F.col("linked").alias("leading"))
+    buckets = materialise(_tiled(buckets))
+
+    cell_of = members.filter("head = node").select(F.col("bucket"), "node").join(wide, "node").select("bucket", F.col("cell").alias("wide"))
+    alone = buckets.groupBy(F.col("cell").alias("bucket")).agg(F.max("moved").alias("moved")).join(cell_of, "bucket").groupBy("wide").agg(F.sum("moved").alias("alone"))
+    apart = cells.groupBy(F.col("cell").alias("wide")).agg(F.max("moved").alias("moved")).join(alone, "wide").filter("alone < moved").select("wide")
+    split = cell_of.join(apart, "wide").select(F.col("bucket").alias("cell"))
+    kept = cells.join(apart.withColumnRenamed("wide", "cell"), "cell", "left_anti")
+    return kept.union(buckets.join(split, "cell").select(kept.columns)).drop("moved")
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
     """(node, set) of the wanted (node, id, text_key), from the texts of `docs`."""
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"), F.col(f"`{text}`").alias("text")).alias("rows")
@@ -182,24 +219,12 @@ def link_similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, perc
     whole = likely.join(elements.toDF("v", "second"), "v").join(elements.toDF("u", "first"), "u")
     both, total = F.size(F.array_intersect("first", "second")), F.size("first") + F.size("second")
     links = materialise(whole.filter(100 * both >= percent * (total - both)).select("u", "v"))
-    groups = materialise(connected_components(links))
-
-    # Buckets that still hold sets of several components, one of each list of members; two members have met already.
-    members = shared.filter("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    head = members.filter("node = head").select("bucket", F.col("component").alias("main"))
-    members = materialise(members.join(head, "bucket").select("bucket", "node", "size", (F.col("component") == F.col("main")).alias("leading")))
-    hashed = F.xxhash64("node")
-    open_buckets = members.groupBy("bucket").agg(F.min("leading").alias("closed"), F.bit_xor(hashed).alias("a"), F.bit_xor(F.xxhash64(hashed)).alias("b"), F.count("*").alias("c"),
-                                                 F.sum(F.when(F.col("leading"), F.col("size"))).alias("leading_size"), F.sum(F.when(~F.col("leading"), F.col("size"))).alias("other_size"))
-    one = open_buckets.filter("not closed").groupBy("a", "b", "c").agg(F.min(F.struct("bucket", "leading_size", "other_size")).alias("one")).select("one.*")
-    parts = F.ceil(F.when(F.col("leading"), F.col("leading_size")).otherwise(F.col("other_size")) / TILE_ELEMENTS)
+
     tiles = (
-        members.join(one, "bucket").select("node", "bucket", "leading", F.pmod(hashed, parts).alias("part")).join(elements, "node")
-        .groupBy("bucket", "leading", "part").agg(F.collect_list(F.struct("node", "set")).alias("rows"))
-        .select("bucket", "leading", "part", F.col("rows.node").alias("nodes"), F.col("rows.set").alias("sets"))
+        _cells(shared, links).join(elements, "node").groupBy("cell", "leading", "part").agg(F.collect_list(F.struct("node", "set")).alias("rows"))
+        .select("cell", "leading", "part", F.col("rows.node").alias("nodes"), F.col("rows.set").alias("sets"))
     )
-    more = _link_tiles(materialise(tiles), percent)
-    return connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
+    return connected_components(links.union(_link_tiles(materialise(tiles), percent)))
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
