@@ -9,6 +9,8 @@ containing it), so roll-ups use ``GROUPING SETS`` and identify each level by
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ DAILY_LEVELS: dict[int, tuple[str, ...]] = {
     7: ("geo_continent", "country_code", "domain", "device_category", "rtt_category"),
 }
 
+# Dimensions with a handful of values below any country or date; lookups gather their table rows per remaining key.
+NESTED_DIMS = ("geo_continent", "device_category", "rtt_category")
+
 # Bidders never considered for a configuration.
 EXCLUDED_BIDDERS = ("amazon", "preGAMAuction", "seedtag", "justpremium", "sonobi")
 
@@ -147,31 +152,49 @@ def fallback_lookup(
     """Attach the payload of the first step (most specific first) with a matching table row.
 
     ``steps`` lists (levels, [(row column, table column), ...]) in priority
-    order.  Each step is a left equi-join, so NULL keys never match and rows
-    without any match stay with NULL payload.  Small coarse levels are
-    broadcast by the planner from their size; large ones are sort-merge joined.
+    order; each step has at most one table row for a key.  NULL keys never match
+    and rows without any match stay with NULL payload.
+
+    Steps that differ only in ``NESTED_DIMS`` share one join: the table's rows
+    are first gathered per remaining key, and each row then picks its best match
+    from the short list that it meets.  The daily hierarchy needs three joins --
+    by country and domain, by country, and by date alone -- for its eight levels.
     """
+    groups: dict[tuple[tuple[str, str], ...], list[int]] = {}
+    for i, (_, pairs) in enumerate(steps):
+        groups.setdefault(tuple(p for p in pairs if p[0] not in NESTED_DIMS), []).append(i)
     out = rows
-    structs = []
-    for i, (lvls, pairs) in enumerate(steps):
-        name = f"_hit{i}"
-        right = table.where(F.col(level_col).isin(list(lvls))).select(
-            *[F.col(t).alias(f"_k{i}_{j}") for j, (_, t) in enumerate(pairs)],
-            F.struct(F.col(level_col).alias("lvl"), *[F.col(p) for p in payload]).alias(name),
-        )
-        cond = None
-        for j, (r, _) in enumerate(pairs):
-            c = out[r] == right[f"_k{i}_{j}"]
-            cond = c if cond is None else cond & c
-        out = out.join(right, cond, "left") if cond is not None else out.join(right, how="left")
-        out = out.drop(*[f"_k{i}_{j}" for j in range(len(pairs))])
-        structs.append(F.col(name))
-    hit = F.coalesce(*structs)
-    out = out.withColumn("_hit", hit).drop(*[f"_hit{i}" for i in range(len(steps))])
-    return out.select(
-        *[c for c in out.columns if c != "_hit"],
-        F.col("_hit.lvl").alias(out_level),
-        *[F.col(f"_hit.{p}").alias(p) for p in payload],
+    for g, (keys, members) in enumerate(groups.items()):
+        inner = {i: dict(p for p in steps[i][1] if p[0] in NESTED_DIMS) for i in members}
+        dims = [d for d in NESTED_DIMS if any(d in inner[i] for i in members)]
+        found = [
+            F.when(F.col(level_col).isin(list(steps[i][0])), F.struct(
+                F.lit(i).alias("step"),
+                *[(F.col(inner[i][d]) if d in inner[i] else F.lit(None)).cast("string").alias(f"_{d}") for d in dims],
+                F.col(level_col).alias("lvl"), *[F.col(p) for p in payload],
+            ))
+            for i in members
+        ]
+        entries = table.select(*[F.col(t).alias(f"_k{j}") for j, (_, t) in enumerate(keys)], F.coalesce(*found).alias("_e"))
+        right = entries.where(F.col("_e").isNotNull()).groupBy(*[f"_k{j}" for j in range(len(keys))]).agg(
+            F.collect_list("_e").alias("_entries"))
+
+        def matches(entry: Column) -> Column:
+            cond = F.lit(True)
+            for d in dims:
+                free = [i for i in members if d not in inner[i]]
+                same = entry[f"_{d}"] == F.col(d)
+                cond = cond & ((entry["step"].isin(free) | same) if free else same)
+            return cond
+
+        on = reduce(and_, [F.col(r) == F.col(f"_k{j}") for j, (r, _) in enumerate(keys)]) if keys else F.lit(True)
+        best = F.array_min(F.filter("_entries", matches))
+        hit = F.struct(best["step"].alias("step"), best["lvl"].alias("lvl"), *[best[p].alias(p) for p in payload])
+        out = out.join(right, on, "left").withColumn(f"_hit{g}", F.when(best.isNotNull(), hit)).drop(
+            "_entries", *[f"_k{j}" for j in range(len(keys))])
+    hits = [F.col(f"_hit{g}") for g in range(len(groups))]
+    return out.withColumn("_hit", F.least(*hits) if len(hits) > 1 else hits[0]).select(
+        *rows.columns, F.col("_hit.lvl").alias(out_level), *[F.col(f"_hit.{p}").alias(p) for p in payload]
     )
 
 

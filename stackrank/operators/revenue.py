@@ -24,9 +24,20 @@ REVENUE_COLUMNS = (
 
 
 def attach_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Adds ``bidder_rps`` and ``profile_level``: the most specific profile of the row's traffic date."""
+    """Adds ``bidder_rps`` and ``profile_level``: the most specific profile of the row's traffic date.
+
+    The lookup carries levels only.  The wide arrays come in one last join, on the
+    level found and the dimensions that this level has.
+    """
     steps = level_steps(DAILY_LEVELS, (7, 6, 5, 4, 3, 2, 1, 0), ("date", "date"))
-    return fallback_lookup(rows, profiles, steps, ["bidder_rps"], out_level="profile_level")
+    found = fallback_lookup(rows, profiles, steps, [], out_level="profile_level")
+    key = {"profile_level": F.col("profile_level"), "date": F.col("date")}
+    for d in COHORT_DIMS:
+        key[d] = F.when(F.col("profile_level").isin([lv for lv, dims in DAILY_LEVELS.items() if d in dims]), F.col(d))
+    left = found.withColumns({f"_{k}": c for k, c in key.items()})
+    right = profiles.withColumnRenamed("config_level", "profile_level").select(*[F.col(k).alias(f"_p_{k}") for k in key], "bidder_rps")
+    same = reduce(and_, [F.col(f"_{k}").eqNullSafe(F.col(f"_p_{k}")) for k in key])
+    return left.join(right, same, "left").select(*found.columns, "bidder_rps")
 
 
 def with_profiles(rows: DataFrame, profiled: DataFrame) -> DataFrame:
