@@ -29,8 +29,9 @@ from stackrank.plans.queries import (
 )
 from stackrank.plans.study import StagedStudy, StoredFactsStudy, Study
 from stackrank.sources.sinks import (
-    Workspace, append_table, export_csv, input_state, read_table, replace_days, replace_partitions, tag, try_read,
+    Workspace, append_table, export_csv, input_state, read_table, replace_partitions, tag, try_read,
 )
+from stackrank.sources.snapshots import DatedTables
 from stackrank.sources.tables import TABLE_NAMES, EventSources
 
 COMMIT_SCHEMA = T.StructType([
@@ -58,15 +59,8 @@ def date_chunks(first: dt.date, last: dt.date, chunk_days: int = 5, min_days_to_
     return out
 
 
-class DailyStore:
-    """Stored daily tables (sessions, facts, traffic and derived configs), partitioned by date."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+class DailyStore(DatedTables):
+    """Stored daily tables (sessions, facts, traffic and derived configs), with a log of a backfill's finished steps."""
 
     def committed(self, run: str) -> set[tuple[str, dt.date, dt.date]]:
         log = try_read(self.spark, self.path("_commits"), COMMIT_SCHEMA)
@@ -79,15 +73,6 @@ class DailyStore:
         row = self.spark.createDataFrame([(run, step, a, b)], COMMIT_SCHEMA)
         append_table(row.coalesce(1), self.path("_commits"))
 
-    def replace_dates(self, name: str, df: DataFrame, first: dt.date, last: dt.date) -> None:
-        replace_days(df, self.path(name), first, last)
-
-    def read(self, name: str, like: DataFrame, first: dt.date | None = None, last: dt.date | None = None):
-        df = read_table(self.spark, self.path(name), like=like)
-        if first is not None:
-            df = df.where(F.col("date").between(F.lit(first), F.lit(last)))
-        return df
-
 
 def _store(spark, tables_dir, store_dir):
     if store_dir:
@@ -137,9 +122,9 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
 
     sessions_like = study.sessions()
     if ("sessions", window.first, window.last) not in done:
-        store.replace_dates(f"sessions_{join_kind}", sessions_like, window.first, window.last)
+        store.publish({f"sessions_{join_kind}": sessions_like}, window.first, window.last)
         store.commit(run, "sessions", window.first, window.last)
-    stored_sessions = store.read(f"sessions_{join_kind}", sessions_like, window.first, window.last)
+    stored_sessions = store.read(f"sessions_{join_kind}", sessions_like.schema, window.first, window.last)
     traffic_sessions = study.ws.materialize(
         "traffic_sessions", window.key,
         study.traffic_sessions, ["date"],
@@ -149,7 +134,7 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
         in_chunk = F.col("date").between(F.lit(a), F.lit(b))
         if ("facts", a, b) not in done:
             facts = ses.bidder_day_facts(ses.session_bidder_statuses(stored_sessions.where(in_chunk), pos, st))
-            store.replace_dates(f"facts_{join_kind}", facts.select(*FACT_COLUMNS), a, b)
+            store.publish({f"facts_{join_kind}": facts.select(*FACT_COLUMNS)}, a, b)
             store.commit(run, "facts", a, b)
         if ("traffic", a, b) not in done:
             traffic = (
@@ -157,10 +142,9 @@ def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.da
                 .groupBy("country_code", "domain", "rtt_category", "device_category", "date")
                 .agg(F.count(F.lit(1)).alias("session_count"))
             )
-            store.replace_dates("traffic", traffic, a, b)
+            store.publish({"traffic": traffic}, a, b)
             store.commit(run, "traffic", a, b)
-    like = spark.createDataFrame([], fact_schema())
-    return store.read(f"facts_{join_kind}", like, window.first, window.last)
+    return store.read(f"facts_{join_kind}", fact_schema(), window.first, window.last)
 
 
 def fact_schema() -> T.StructType:
@@ -184,10 +168,10 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
 
     Reads raw partitions P - 1 and P only.  Every output of date d = P - 1 --
     sessions, facts, traffic, and the stats, profiles, configs and consolidated
-    configs learned from the stored facts with day d replaced -- is first
-    computed into a staging folder; only then are the store's date-d
-    partitions replaced from it.  A run stopped while computing changes
-    nothing, and rerunning the same P rewrites the same partitions.
+    configs learned from the stored facts with day d replaced -- is written
+    beside the stored ones and becomes current with one final write.  A run
+    stopped before that changes nothing, and rerunning the same P gives the same
+    tables.  Learned tables are kept apart by N, K and thresholds.
     """
     d = processing_date - dt.timedelta(days=1)
     window = FactWindow(processing_date, 1, 1)
@@ -196,14 +180,14 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
     day = Study(spark, tables_dir, window, work_dir=stage)
     sessions, day_facts, traffic = day.sessions(), day.facts().select(*FACT_COLUMNS), day.traffic()
 
-    stored = try_read(spark, store.path("facts_inner"), day_facts.schema)
-    facts = day_facts if stored is None else stored.where(F.col("date") != F.lit(d)).unionByName(day_facts)
+    facts = store.read("facts_inner", day_facts.schema).where(F.col("date") != F.lit(d)).unionByName(day_facts)
     earliest = facts.agg(F.min("date")).scalar()
     # With N = 1 a day's stats need only that day's facts; longer smoothing reads the history up to d.
     history = day_facts if days_smoothing == 1 else facts.where(F.col("date") <= F.lit(d))
     learn = StoredFactsStudy(spark, tables_dir, window, history, work_dir=f"{stage}/learn")
     on_d = F.col("date") == F.lit(d)
-    key = f"{window.key}_N{days_smoothing}_{thresholds.key}_K{bidder_count}"
+    parameters = f"N{days_smoothing}_{thresholds.key}_K{bidder_count}"
+    key = f"{window.key}_{parameters}"
 
     def day_stats():
         smoothed = learn.smoothed(days_smoothing).where(on_d)
@@ -218,10 +202,10 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
         "consolidated", key, lambda: cons.consolidate_configs(strings, learn.lookup("continents")), ["config_level"]
     )
 
-    for name, df in (("sessions_inner", sessions), ("facts_inner", day_facts), ("traffic", traffic),
-                     ("stats", stats), ("profiles", profiles), ("configs", configs), ("consolidated", consolidated)):
-        store.replace_dates(name, df, d, d)
-    return store.read("consolidated", consolidated, d, d)
+    learned = {"stats": stats, "profiles": profiles, "configs": configs, "consolidated": consolidated}
+    store.publish({"sessions_inner": sessions, "facts_inner": day_facts, "traffic": traffic}
+                  | {f"{name}/{parameters}": df for name, df in learned.items()}, d, d)
+    return store.read(f"consolidated/{parameters}", consolidated.schema, d, d)
 
 
 # -- backtests ------------------------------------------------------------------------
@@ -390,7 +374,7 @@ def z_score_report(spark: SparkSession, tables_dir: str, window: FactWindow = SA
                 F.lit(n).cast("int").alias("days_smoothing"),
                 "config_level", "rn_1_2", "x", "rn_1", "cdf", "series_rank",
             )
-            parts.append(study.ws.materialize("z_curves", f"{study.wkey}_N{n}_{th.key}", lambda t=tagged: t))
+            parts.append(study.ws.materialize("z_curves", f"{study.wkey}_N{n}_{th.key}_L{tag(*levels)}", lambda t=tagged: t))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackrank.operators import attribution
 from stackrank.operators import comparison as cmp
 from stackrank.operators import diagnostics as diag
 from stackrank.operators import periodic as per
@@ -345,6 +346,16 @@ def test_group_revenue_report(spark: SparkSession, tables_dir: str, window: Fact
     return cmp.live_group_revenue(src.auctions(*scan), src.wins(*scan), window.first, window.last)
 
 
+def win_attribution_audit(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW) -> DataFrame:
+    """Winning bids and their revenue per ingestion date and bidder: counted in the bidder statistics, or lost at which step."""
+    study = _study(spark, tables_dir, window)
+    raw = study.src.auctions(window.first, window.scan_last)
+    return attribution.attribute_wins(
+        raw, study.parsed("experiment"), study.wins_window(), study.devices(), study.lookup("rtt_bands"),
+        study.lookup("bidder_positions"), study.lookup("mask_statuses"), window.first, window.last,
+    )
+
+
 # -- periodic baselines ----------------------------------------------------------------
 def supported_period_cohorts(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
                              periods=PERIODS) -> DataFrame:

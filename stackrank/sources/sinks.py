@@ -69,20 +69,6 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def replace_days(df: DataFrame, path: str, first, last) -> None:
-    """Make ``df`` the whole content of the dates ``first`` to ``last``, which may leave some of them without rows."""
-    spark = df.sparkSession
-    stored = try_read(spark, path, df.schema)
-    replace_partitions(df, path, ["date"])
-    if stored is None:
-        return
-    in_range = F.col("date").between(F.lit(first), F.lit(last))
-    now = read_table(spark, path, like=df).where(in_range)
-    kept = {r.date for r in df.select("date").distinct().collect()}
-    for day in {r.date for r in now.select("date").distinct().collect()} - kept:
-        df.where(F.lit(False)).drop("date").write.mode("overwrite").parquet(f"{path}/date={day}")
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder that the session's settings name; it is the same for every application."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

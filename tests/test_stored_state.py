@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stackrank.plans import jobs
 from stackrank.plans import queries as q
 from stackrank.plans.params import Thresholds
-from stackrank.sources.sinks import Workspace, read_table, replace_days
+from stackrank.sources.sinks import Workspace
+from stackrank.sources.snapshots import DatedTables
 from stackrank.sources.tables import TABLE_NAMES
 from stackrank.streaming import facts as streaming
 from tests.compare import assert_same_frames
@@ -46,9 +48,35 @@ def test_a_complete_stage_is_reused_and_an_interrupted_one_built_again(spark, sc
 
 def test_replaced_days_lose_their_old_rows(spark, scratch):
     rows = spark.createDataFrame([(D(2024, 9, d), d) for d in (1, 2, 3)], "date date, n int")
-    replace_days(rows, f"{scratch}/t", D(2024, 9, 1), D(2024, 9, 3))
-    replace_days(rows.where("n = 1"), f"{scratch}/t", D(2024, 9, 1), D(2024, 9, 2))
-    assert sorted(r.n for r in read_table(spark, f"{scratch}/t", like=rows).collect()) == [1, 3]
+    store = DatedTables(spark, scratch)
+    before = store.publish({"t": rows}, D(2024, 9, 1), D(2024, 9, 3))
+    store.publish({"t": rows.where("n = 1")}, D(2024, 9, 1), D(2024, 9, 2))
+    assert sorted(r.n for r in store.read("t", rows.schema).collect()) == [1, 3]
+    assert sorted(r.n for r in store.read("t", rows.schema, D(2024, 9, 2), D(2024, 9, 3), at=before).collect()) == [2, 3]
+
+
+def test_a_stopped_publication_changes_no_table(spark, scratch, monkeypatch):
+    day = D(2024, 9, 1)
+    row = lambda n: spark.createDataFrame([(day, n)], "date date, n int")
+    names = ("facts", "traffic", "configs")
+    store = DatedTables(spark, scratch)
+    store.publish({name: row(1) for name in names}, day, day)
+    now = lambda: [store.read(name, row(1).schema).first().n for name in names]
+    for stop in names:
+        broken = row(2).select("date", F.raise_error(F.lit("stopped")).cast("int").alias("n"))
+        with pytest.raises(Exception, match="stopped"):
+            store.publish({name: broken if name == stop else row(2) for name in names}, day, day)
+        assert now() == [1, 1, 1]
+    store.publish({name: row(2) for name in names}, day, day)
+    assert now() == [2, 2, 2]
+
+
+def test_a_report_for_some_levels_leaves_other_reports_whole(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    pair = dict(pairs=(Thresholds(10, 1),), smoothing=(1,))
+    levels = lambda **more: {r.config_level for r in jobs.z_score_report(spark, tables, **pair, **more).select("config_level").distinct().collect()}
+    assert levels(levels=(2,)) == {2}
+    assert len(levels()) > 1
 
 
 def test_increment_that_nothing_passes_leaves_no_configs(spark, data_root, scratch):
