@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackrank.llm.components import materialise
+
 LEAF = 128
 #: Centres of a node that may cover next to nothing before its other vectors go to leaves as they are.
 SCATTERED = 32
@@ -76,8 +78,8 @@ class Best:
         self.scores[rows], self.ids[rows] = np.take_along_axis(scores, first, 1), np.take_along_axis(ids, first, 1)
 
 
-def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, tree: Node, k: int) -> Best:
-    """The k best vectors for every query, but for the one with the query's own id."""
+def search(query_rows: np.ndarray, queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, tree: Node, k: int) -> Best:
+    """The k best vectors for every query, but for the query's own row."""
     best = Best(len(queries), k)
 
     def bound(q: Node, x: Node) -> float:
@@ -94,7 +96,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
             stack += sorted(pairs, key=lambda pair: pair[0])  # the most promising pair comes next
         else:
             scores = queries[q.members] @ vectors[x.members].T
-            scores[query_ids[q.members, None] == ids[x.members]] = -np.inf
+            scores[query_rows[q.members, None] == rows[x.members]] = -np.inf
             best.offer(q.members, scores, ids[x.members])
     return best
 
@@ -113,18 +115,20 @@ def top_k(data: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, key
 
     Components count as floor(scale * x), so scores are whole and exact (below 2 ** 53); ties go to the smaller id. Rows
     whose vector is null or empty, or has a null, infinite or undefined component, take no part. Only vectors of
-    equal length meet. Queries with fewer than k others get them all.
+    equal length meet. Queries with fewer than k others get them all. Rows that repeat an id are queries and candidates
+    of their own, so `query_id` then comes once per row and rank. An empty table gives no rows.
     """
     rows = data.filter(_valid(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), _whole(F.col(vector), scale).alias("v"), is_query.alias("q"), F.size(vector).alias("size"))
+    rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
     total, asked = rows.agg(F.count("*"), F.count_if("q")).first()
     blocks, groups = max(1, round(total / BLOCK)), max(1, round(asked / GROUP))
 
     def dealt(part: DataFrame, number: int, name: str) -> DataFrame:
-        packed = part.groupBy("size", F.pmod(F.xxhash64("id"), F.lit(number)).alias(name)).agg(F.collect_list(F.struct("id", "v")).alias("rows"))
-        return packed.select("size", name, F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
+        packed = part.groupBy("size", F.pmod(F.xxhash64("row"), F.lit(number)).alias(name)).agg(F.collect_list(F.struct("row", "id", "v")).alias("rows"))
+        return packed.select("size", name, F.col("rows.row").alias(f"{name}_rows"), F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
 
     queries = dealt(rows.filter("q"), groups, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    pairs = queries.join(dealt(rows, blocks, "block"), ["size", "block"]).select("size", "block", "group_ids", "group_values", "block_ids", "block_values")
+    pairs = queries.join(dealt(rows, blocks, "block"), ["size", "block"]).drop("group")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tree = None, None
@@ -132,14 +136,15 @@ def top_k(data: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, key
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 size, block = row["size"][0].as_py(), row["block"][0].as_py()
-                query_ids, queries, ids, vectors = (row[c].flatten().to_numpy() for c in ("group_ids", "group_values", "block_ids", "block_values"))
+                query_rows, query_ids, queries = (row[f"group_{c}"].flatten().to_numpy() for c in ("rows", "ids", "values"))
+                rows, ids, vectors = (row[f"block_{c}"].flatten().to_numpy() for c in ("rows", "ids", "values"))
                 queries, vectors = queries.reshape(-1, size), vectors.reshape(-1, size)
                 if known != (size, block):
                     known, tree = (size, block), build_tree(vectors)
-                best = search(query_ids, queries, ids, vectors, tree, k)
+                best = search(query_rows, queries, rows, ids, vectors, tree, k)
                 q, place = np.nonzero(best.scores > -np.inf)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(best.ids[q, place]), pa.array(best.scores[q, place].astype(np.int64))], ["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(query_rows[q]), pa.array(query_ids[q]), pa.array(best.ids[q, place]), pa.array(best.scores[q, place].astype(np.int64))], ["query_row", "query_id", "vec_id", "score"])
 
-    found = pairs.mapInArrow(find, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInArrow(find, "query_row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

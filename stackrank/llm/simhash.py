@@ -130,13 +130,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int, radius: int, key:
     """(id, fingerprint, component) of every row of `docs`: the component is the smallest id reachable over links.
 
     Two documents link if their fingerprints differ in at most `radius` bits. Null, empty and blank texts all
-    have fingerprint zero. Rows that repeat an id are one document.
+    have fingerprint zero. Rows that repeat an id are one document. A row without an id gets the component of equal
+    fingerprints, or null if none of them has an id. An empty table gives no rows.
     """
     prints = materialise(fingerprint_documents(docs, shingle_words, key, text))
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min("id").alias("id")).filter("id is not null"))
     groups = connected_components(link_fingerprints(distinct, radius))
     named = distinct.join(groups, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component"))
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    return prints.join(named, "fingerprint", "left").select("id", "fingerprint", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stackrank.llm import minhash, prefix_trie, spelling
+from stackrank.llm import cover_tree, minhash, prefix_trie, simhash, spelling
 
 RNG = random.Random(5)
 VOCABULARY = ["".join(RNG.choices("abcdeé", k=RNG.randint(2, 6))) for _ in range(300)]
@@ -121,3 +121,15 @@ def test_texts_of_one_group_have_one_set(spark):
     docs = spark.createDataFrame([(i, "same words every time") for i in range(50)], "doc_id long, text string")
     groups = minhash.group_near_duplicates(docs).agg(F.count("*").alias("n"), F.min("component"), F.max("component")).first()
     assert tuple(groups) == (50, 0, 0)
+
+
+def test_fingerprint_groups_keep_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "a b"), (None, "a b"), (None, "some other words here")], "doc_id long, text string")
+    rows = simhash.group_near_duplicates(docs, 4, 4).collect()
+    assert sorted((str(r.id), str(r.component)) for r in rows) == [("1", "1"), ("None", "1"), ("None", "None")]
+
+
+def test_repeated_query_rows_each_get_all_neighbours(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), *[(i, [float(i), 1.0]) for i in range(1, 15)]]
+    found = cover_tree.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == sorted([(i, 15 - i) for i in range(1, 11)] * 2)
