@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = r"[\x20\x09-\x0D]+"
-#: Greatest number of words of one text (about 400 MB of prose).
-PLACES = 2**26
+#: More places than a text can have words, as a string holds less than 2^31 bytes.
+PLACES = 2**30
 SYMBOLS = r"[#*$%&|<>]"
 #: Languages of the stop words. Texts that are marked as another language need none of them.
 LANGUAGES = ("en", "fr", "de", "es")
