@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackrank.llm.components import materialise
+
 _MARKS = r"^\s*((?:>\s?)+)"
 #: Lines that introduce a quotation, such as "On Monday, Ann wrote:".
 _INTRODUCTION = r"(?m)^[^\n>]{0,200}\b(?:wrote|schrieb|a écrit|escribió)\s*:[ \t]*$\n?"
@@ -85,7 +87,8 @@ def _link_levels(parsed: DataFrame) -> DataFrame:
     levels = F.array_distinct(F.transform("passages", lambda p: p.level))
     texts = parsed.select("conv_id", "turn", "row", F.explode(F.transform(levels, lambda n: F.struct(n.alias("level"), words_at(F.col("passages"), n).alias("text")))).alias("at"))
     parts = texts.select("conv_id", "turn", "row", "at.level", F.explode(_parts(F.col("at.text"))).alias("part")).select("conv_id", "turn", "row", "level", "part.*")
-    found = _with_sources(parts.filter("conv_id is not null and turn is not null")).filter("source is not null")
+    parts = materialise(parts.filter("conv_id is not null and turn is not null"))  # read twice; texts are parsed once
+    found = _with_sources(parts).filter("source is not null")
     sources = found.groupBy("conv_id", "turn", "row", "level", "source").agg(F.sum("size").alias("size"))
     best = sources.groupBy("conv_id", "turn", "row", "level").agg(F.max(F.struct("size", "source")).alias("best"))
     return best.groupBy("conv_id", "turn", "row").agg(F.sort_array(F.collect_list(F.struct("level", F.col("best.source").alias("turn")))).alias("quotes"))
