@@ -24,6 +24,7 @@ from stackrank.operators import sessions as ses
 from stackrank.operators.assignment import diff_assignments, mapped_traffic
 from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_win_rates
 from stackrank.operators.ranking import bidder_stats as rank_bidder_stats
+from stackrank.operators.reach import trailing_reach
 from stackrank.plans.params import FactWindow, Thresholds
 from stackrank.plans.study import Study
 from stackrank.sources.tables import EventSources
@@ -116,6 +117,19 @@ def approx_daily_distinct_sessions(spark: SparkSession, tables_dir: str,
     )
 
 
+def approx_cohort_reach(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW, trailing_days: int = 7,
+                        first: dt.date | None = None, last: dt.date | None = None, work_dir: str | None = None) -> DataFrame:
+    """Approximate number of different sessions per hierarchy cohort in the trailing days up to each date.
+
+    The first call stores one small summary per date and cohort of the window; calls for any other dates
+    ``first`` to ``last`` or other ``trailing_days`` read only those.  By default all dates are returned
+    whose trailing days lie within the window.
+    """
+    earliest = window.first + dt.timedelta(days=trailing_days - 1)
+    first, last = max(first or earliest, earliest), min(last or window.last, window.last)
+    return trailing_reach(_study(spark, tables_dir, window, work_dir).reach_sketches(), first, last, trailing_days)
+
+
 # -- learning configs ----------------------------------------------------------------
 def level_daily_moments(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW) -> DataFrame:
     """Eligible bidder moments per level, date, bidder and cohort."""

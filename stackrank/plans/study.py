@@ -21,6 +21,7 @@ from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
 from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_moments
+from stackrank.operators.reach import daily_reach_sketches
 from stackrank.functions.domains import host_domains
 from stackrank.plans.params import CONFIG_THRESHOLDS, DEFAULT_BIDDER_COUNT, EVAL_THRESHOLDS, FactWindow, Thresholds
 from stackrank.sources.sinks import Workspace, input_state
@@ -125,6 +126,13 @@ class Study:
         return ses.traffic_sessions_from_parsed(self.parsed("traffic"), self.devices(), self.lookup("rtt_bands"),
                                                 w.first, w.last)
 
+    def reach_sketches(self) -> DataFrame:
+        """Stored summaries of the session ids of each date and cohort."""
+        return self.ws.materialize(
+            "reach_sketches", self.window.key,
+            lambda: daily_reach_sketches(self.traffic_sessions(), self.lookup("continents")), ["date"],
+        )
+
     # -- config learning ----------------------------------------------------
     def moments(self, levels: Mapping[int, Sequence[str]] = DAILY_LEVELS) -> DataFrame:
         return level_moments(self.facts(), self.lookup("continents"), levels)
