@@ -42,6 +42,33 @@ def smooth_moments(moments: DataFrame, days_smoothing: int) -> DataFrame:
     )
 
 
+SERIES_KEYS = ("config_level", "bidder", *COHORT_DIMS)
+MOMENTS = ("session_count", "revenue", "revenue_sq")
+
+
+def recent_moments(moments: DataFrame, days_smoothing: int) -> DataFrame:
+    """The last N rows of each level, bidder and cohort series, as an array ``recent`` in date order."""
+    newest = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("date").desc())
+    last = moments.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= days_smoothing)
+    return last.groupBy(*SERIES_KEYS).agg(F.sort_array(F.collect_list(F.struct("date", *MOMENTS))).alias("recent"))
+
+
+def extend_recent_moments(recent: DataFrame, day: DataFrame, days_smoothing: int) -> DataFrame:
+    """``recent_moments`` after one more day, from those before it and the day's own moments."""
+    both = recent.select(*SERIES_KEYS, "recent").unionByName(recent_moments(day, 1))
+    rows = F.sort_array(F.flatten(F.collect_list("recent")))
+    return both.groupBy(*SERIES_KEYS).agg(rows.alias("recent")).withColumn(
+        "recent", F.slice("recent", F.greatest(F.size("recent") - days_smoothing + 1, F.lit(1)), F.lit(days_smoothing))
+    )
+
+
+def smoothed_day(recent: DataFrame, day: dt.date) -> DataFrame:
+    """The rows of ``smooth_moments`` on ``day``, from the recent moments up to it."""
+    total = lambda name: F.aggregate(F.slice(f"recent.{name}", 2, F.size("recent")), F.col(f"recent.{name}")[0], lambda a, b: a + b)
+    present = recent.where(F.element_at("recent", -1)["date"] == F.lit(day))
+    return present.select("config_level", F.lit(day).alias("date"), "bidder", *COHORT_DIMS, *[total(m).alias(m) for m in MOMENTS])
+
+
 def bidder_stats(
     smoothed: DataFrame,
     earliest_fact_date: Column,

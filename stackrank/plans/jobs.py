@@ -22,14 +22,14 @@ from stackrank.operators import diagnostics as diag
 from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
-from stackrank.operators.hierarchy import COHORT_DIMS
+from stackrank.operators.hierarchy import COHORT_DIMS, level_moments
 from stackrank.plans.params import FactWindow, Thresholds
 from stackrank.plans.queries import (
     SAMPLE_BIDDER_COUNT, SAMPLE_CONFIG, SAMPLE_EVAL, SAMPLE_WINDOW, strategy_name,
 )
 from stackrank.plans.study import StagedStudy, StoredFactsStudy, Study
 from stackrank.sources.sinks import (
-    Workspace, append_table, export_csv, input_state, read_table, replace_partitions, tag, try_read,
+    Workspace, append_table, code_state, export_csv, input_state, read_table, replace_partitions, tag, try_read,
 )
 from stackrank.sources.snapshots import DatedTables
 from stackrank.sources.tables import TABLE_NAMES, EventSources
@@ -160,6 +160,24 @@ def fact_schema() -> T.StructType:
     ])
 
 
+def _recent_moments(store: DailyStore, name: str, day: Study, d: dt.date, days_smoothing: int) -> DataFrame:
+    """The last N moments of each series up to date d, whose own facts ``day`` has.
+
+    Continues from those stored with the last earlier date that has facts.  Where they are missing, or
+    older than the facts of any date up to theirs, they are gathered from all stored facts before d.
+    """
+    facts = {date: number for date, (number, _) in store.publications("facts_inner").items() if date < d}
+    stored = {date: number for date, (number, version) in store.publications(name).items() if date < d and version}
+    base = max(stored, default=None)
+    if base and max(facts) <= base and max(facts.values()) <= stored[base]:
+        schema = rk.recent_moments(day.moments(), days_smoothing).withColumn("date", F.lit(d)).schema
+        before = store.read(name, schema, base, base)
+    else:
+        history = store.read("facts_inner", fact_schema(), last=d - dt.timedelta(days=1))
+        before = rk.recent_moments(level_moments(history, day.lookup("continents")), days_smoothing)
+    return rk.extend_recent_moments(before, day.moments(), days_smoothing).withColumn("date", F.lit(d))
+
+
 def daily_increment_update(spark: SparkSession, tables_dir: str,
                            processing_date: dt.date = SAMPLE_WINDOW.processing_date,
                            days_smoothing: int = 1, thresholds: Thresholds = SAMPLE_CONFIG,
@@ -172,6 +190,9 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
     beside the stored ones and becomes current with one final write.  A run
     stopped before that changes nothing, and rerunning the same P gives the same
     tables.  Learned tables are kept apart by N, K and thresholds.
+
+    Smoothing over N > 1 rows continues from the last N moments of each series,
+    stored with the day before, so a day costs the same however long the history.
     """
     d = processing_date - dt.timedelta(days=1)
     window = FactWindow(processing_date, 1, 1)
@@ -180,17 +201,19 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
     day = Study(spark, tables_dir, window, work_dir=stage)
     sessions, day_facts, traffic = day.sessions(), day.facts().select(*FACT_COLUMNS), day.traffic()
 
-    facts = store.read("facts_inner", day_facts.schema).where(F.col("date") != F.lit(d)).unionByName(day_facts)
-    earliest = facts.agg(F.min("date")).scalar()
-    # With N = 1 a day's stats need only that day's facts; longer smoothing reads the history up to d.
-    history = day_facts if days_smoothing == 1 else facts.where(F.col("date") <= F.lit(d))
-    learn = StoredFactsStudy(spark, tables_dir, window, history, work_dir=f"{stage}/learn")
-    on_d = F.col("date") == F.lit(d)
+    published = store.publications("facts_inner")
+    earliest = min((date for date, (_, version) in published.items() if version and date != d), default=None)
+    earliest = F.least(F.lit(earliest).cast("date"), day_facts.agg(F.min("date")).scalar())
+    learn = StoredFactsStudy(spark, tables_dir, window, day_facts, work_dir=f"{stage}/learn")
     parameters = f"N{days_smoothing}_{thresholds.key}_K{bidder_count}"
     key = f"{window.key}_{parameters}"
+    recent = {}
+    if days_smoothing > 1:
+        name = f"recent_moments/N{days_smoothing}_{input_state(spark, tables_dir, ('continents',))}_{code_state()}"
+        recent[name] = learn.ws.materialize("recent_moments", key, lambda: _recent_moments(store, name, learn, d, days_smoothing))
 
     def day_stats():
-        smoothed = learn.smoothed(days_smoothing).where(on_d)
+        smoothed = rk.smoothed_day(recent[name], d) if recent else learn.moments()
         return rk.bidder_stats(smoothed, earliest, d, days_smoothing, thresholds.min_one, thresholds.min_all)
 
     stats = learn.ws.materialize("stats", key, day_stats, ["config_level"])
@@ -204,7 +227,7 @@ def daily_increment_update(spark: SparkSession, tables_dir: str,
 
     learned = {"stats": stats, "profiles": profiles, "configs": configs, "consolidated": consolidated}
     store.publish({"sessions_inner": sessions, "facts_inner": day_facts, "traffic": traffic}
-                  | {f"{name}/{parameters}": df for name, df in learned.items()}, d, d)
+                  | {f"{table}/{parameters}": df for table, df in learned.items()} | recent, d, d)
     return store.read(f"consolidated/{parameters}", consolidated.schema, d, d)
 
 

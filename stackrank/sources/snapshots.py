@@ -63,12 +63,16 @@ class DatedTables:
         append_table(self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), self.path("_published"))
         return number
 
-    def dates(self, name: str, at: int | None = None) -> dict[dt.date, str | None]:
-        """The version of each date that was ever published, after publication ``at`` (by default the last one)."""
+    def publications(self, name: str, at: int | None = None) -> dict[dt.date, tuple[int, str | None]]:
+        """Number and version of the last publication of each date, up to publication ``at`` (by default all)."""
         log = self._log().where(F.col("table") == name)
         log = log if at is None else log.where(F.col("number") <= at)
         latest = log.groupBy("date").agg(F.max(F.struct("number", "version")).alias("latest"))
-        return {r.date: r.latest.version for r in latest.collect()}  # one row for each day
+        return {r.date: tuple(r.latest) for r in latest.collect()}  # one row for each day
+
+    def dates(self, name: str, at: int | None = None) -> dict[dt.date, str | None]:
+        """The version of each date that was ever published, after publication ``at`` (by default the last one)."""
+        return {day: version for day, (_, version) in self.publications(name, at).items()}
 
     def read(self, name: str, schema: T.StructType, first: dt.date | None = None, last: dt.date | None = None,
              at: int | None = None) -> DataFrame:
