@@ -209,6 +209,13 @@ class SessionUpkeep:
         return writer.start()
 
 
+def _kept_table(job: SessionUpkeep, columns) -> DataFrame:
+    """The table that the stream keeps; without rows if nothing has arrived that it counts."""
+    empty = job.daily(job.spark.createDataFrame([], job._session_schema())).select(*columns)
+    stored = try_read(job.spark, job.target, empty.schema)
+    return job.spark.createDataFrame([], empty.schema) if stored is None else stored
+
+
 def _root(spark, tables_dir, work_dir, name):
     return Workspace.for_inputs(spark, tables_dir, work_dir).path(f"streaming/{name}")
 
@@ -218,7 +225,7 @@ def streaming_bidder_day_facts(spark: SparkSession, tables_dir: str, work_dir: s
     """Run the fact upkeep stream until all available input is processed; return the fact table."""
     job = SessionUpkeep(spark, tables_dir, _root(spark, tables_dir, work_dir, "facts"), "facts")
     job.run(stream_dir or tables_dir, max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(job.target).select(*FACT_COLUMNS)
+    return _kept_table(job, FACT_COLUMNS)
 
 
 def streaming_daily_cohort_traffic(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -227,4 +234,4 @@ def streaming_daily_cohort_traffic(spark: SparkSession, tables_dir: str, work_di
     """Run the traffic upkeep stream until all available input is processed; return the traffic table."""
     job = SessionUpkeep(spark, tables_dir, _root(spark, tables_dir, work_dir, "traffic"), "traffic")
     job.run(stream_dir or tables_dir, max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(job.target).select(*TRAFFIC_COLUMNS)
+    return _kept_table(job, TRAFFIC_COLUMNS)

@@ -8,6 +8,7 @@ import pytest
 
 from stackrank.plans import queries as q
 from stackrank.plans.params import FactWindow
+from stackrank.sources.tables import RAW_SCHEMAS, TABLE_NAMES
 from stackrank.streaming import facts as streaming
 from tests.compare import assert_same_frames
 
@@ -54,3 +55,11 @@ def test_stream_in_arrival_order_with_restart_equals_batch(spark, data_root, scr
         want = q.build_daily_cohort_traffic(spark, src, window=EVERYTHING, work_dir=os.path.join(scratch, "batch"))
     assert want.count() > 0
     assert_same_frames(got, want)
+
+
+def test_streams_over_empty_tables_keep_an_empty_table(spark, data_root, scratch):
+    for name in TABLE_NAMES:
+        rows = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        (rows.limit(0) if name in RAW_SCHEMAS else rows).write.parquet(f"{scratch}/tables/{name}.parquet")
+    for job in (streaming.streaming_bidder_day_facts, streaming.streaming_daily_cohort_traffic):
+        assert job(spark, f"{scratch}/tables", work_dir=f"{scratch}/{job.__name__}").count() == 0
