@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackrank.operators import attribution
+from stackrank.operators import bidders
 from stackrank.operators import comparison as cmp
 from stackrank.operators import diagnostics as diag
 from stackrank.operators import periodic as per
@@ -521,3 +522,26 @@ def bidder_trend_grid(spark: SparkSession, tables_dir: str, window: FactWindow =
                       days_smoothing: int = 1, thresholds: Thresholds = SAMPLE_CONFIG) -> DataFrame:
     """Date-by-bidder grid of mean rank and rps with bidders ordered by their latest value."""
     return diag.bidder_trend_grid(bidder_daily_trend(spark, tables_dir, window, days_smoothing, thresholds))
+
+
+# -- single bidders ------------------------------------------------------------------
+def bidder_removal_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                          days_match: int = SAMPLE_LAG, days_smoothing: int = 1, thresholds: Thresholds = SAMPLE_CONFIG,
+                          bidder_count: int = SAMPLE_BIDDER_COUNT, eval_thresholds: Thresholds = SAMPLE_EVAL) -> DataFrame:
+    """Expected revenue that the daily strategy would lose if a bidder left and the next-ranked one took its place."""
+    study = _study(spark, tables_dir, window)
+    assigned = study.assignments("daily", days_match, days_smoothing, thresholds, bidder_count + 1)
+    return bidders.bidder_removal(assigned, study.profiles(1, eval_thresholds), bidder_count)
+
+
+def revenue_forecast_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                            days_match: int = SAMPLE_LAG, eval_thresholds: Thresholds = SAMPLE_EVAL) -> DataFrame:
+    """What earlier profiles predict for each bidder, beside the revenue it then earned in experiment sessions."""
+    study = _study(spark, tables_dir, window)
+    return bidders.revenue_forecast(study.facts(), study.lookup("continents"), study.profiles(1, eval_thresholds), days_match)
+
+
+def status_override_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                           min_ratio: float = 0.5) -> DataFrame:
+    """Periods in which a bidder won sessions although masks called it disabled."""
+    return bidders.contradicted_masks(_study(spark, tables_dir, window).statuses(), min_ratio)
