@@ -94,27 +94,45 @@ def _link_levels(parsed: DataFrame) -> DataFrame:
     return best.groupBy("conv_id", "turn", "row").agg(F.sort_array(F.collect_list(F.struct("level", F.col("best.source").alias("turn")))).alias("quotes"))
 
 
+def _with_threads(quotes: DataFrame) -> DataFrame:
+    """The rows of `quotes` with the turn that each one answers, and the first turn of its `thread`: the end of the chain of answers.
+
+    Chains are followed by doubling the step, so their number of joins grows with the logarithm of the longest one.
+    """
+    quotes = materialise(quotes.withColumn("reply_to", F.get("quotes", F.lit(0))["turn"]))
+    chains, longer = quotes.groupBy("conv_id", "turn").agg(F.min("reply_to").alias("thread")), True
+    while longer:
+        further = chains.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"))
+        steps = materialise(chains.join(further, ["conv_id", "thread"], "left"))
+        longer = not steps.filter("further is not null").isEmpty()
+        chains = steps.select("conv_id", "turn", F.coalesce("further", "thread").alias("thread"))
+    above = chains.select("conv_id", F.col("turn").alias("reply_to"), "thread")
+    return quotes.join(above, ["conv_id", "reply_to"], "left").withColumn("thread", F.coalesce("thread", "reply_to"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Every row of `messages` (conv_id, turn, role, text) without its quotations, and the turn that it answers.
 
     Columns: conv_id, turn, role, text, reply_to (null if it quotes nothing that was said before), quotes (the turn that each
-    quoted level comes from), quote_levels and chat (the message in chat markup). A level comes from the earlier message
+    quoted level comes from), quote_levels, chat (the message in chat markup) and thread (the turn that its chain of answers
+    begins with; its own turn if it answers none). A level comes from the earlier message
     that says most of it, counted in characters of equal parts, and from the latest one of equals. A message answers
-    the one that its outermost level with a known source comes from. In the order of (conv_id, turn) each message follows
-    the one it answers. Null texts count as empty; rows without a conversation or turn stay, but link to nothing. Of rows
+    the one that its outermost level with a known source comes from. In the order of (conv_id, thread, turn) each message
+    follows the one it answers, and threads don't mix. Null texts count as empty; rows without a conversation or turn stay, but link to nothing. Of rows
     that repeat a turn, each is linked by itself.
     """
     whole = F.coalesce("text", F.lit(""))
     parsed = messages.select("conv_id", "turn", "role", F.xxhash64(whole).alias("row"), parse_quotations(whole).alias("passages"))
-    rows = parsed.withColumn("text", words_at(F.col("passages"), F.lit(0))).join(_link_levels(parsed), ["conv_id", "turn", "row"], "left")
+    rows = parsed.withColumn("text", words_at(F.col("passages"), F.lit(0))).join(_with_threads(_link_levels(parsed)), ["conv_id", "turn", "row"], "left")
     levels = F.array_max(F.transform("passages", lambda p: p.level))
     role = F.coalesce("role", F.lit("user"))
     return rows.select(
-        "conv_id", "turn", "role", "text", F.get("quotes", F.lit(0))["turn"].alias("reply_to"), "quotes", levels.alias("quote_levels"),
+        "conv_id", "turn", "role", "text", "reply_to", "quotes", levels.alias("quote_levels"),
         F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), "text", F.lit("<|im_end|>\n")).alias("chat"),
+        F.coalesce("thread", "turn").alias("thread"),
     )
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
     """`link_replies` in the order of conversations and replies; a conversation may be longer than one task can hold."""
-    return link_replies(messages).orderBy("conv_id", "turn")
+    return link_replies(messages).orderBy("conv_id", "thread", "turn")

@@ -270,6 +270,15 @@ def test_replies_link_to_the_latest_of_equal_messages(spark, monkeypatch):
         assert linked(spark, *texts)[0] == [None, None, None, 2, None, None, None, 1, 4, 7, 9]
 
 
+def test_interleaved_threads_are_told_apart(spark):
+    texts = ["Tea?", "Maps?", "> Tea?\nGreen.", "> Maps?\nTwo.", "> Green.\nGood."]  # made-up turns of two threads
+    texts += [f"> {'Good.' if i == 0 else f'Step {i - 1}.'}\nStep {i}." for i in range(9)]
+    rows = [(1, i, "user", t) for i, t in enumerate(texts)] + [(2, 0, "user", "Tea?"), (None, 3, "user", "> Tea?"), (2, None, "user", "> Tea?")]
+    out = quotations.build_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.thread, r.turn) for r in out if r.conv_id == 1] == [(0, t) for t in (0, 2, *range(4, 14))] + [(1, 1), (1, 3)]
+    assert sorted((r.conv_id or 0, r.turn or 0, r.thread or 0) for r in out if r.conv_id != 1) == [(0, 3, 3), (2, 0, 0), (2, 0, 0)]
+
+
 def test_nearest_vectors_match_all_scores(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(400, 5)), 1)  # rounded, so that scores tie
