@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackrank.functions.classify import UNKNOWN, classify_devices, classify_rtt, parse_rtt
@@ -284,6 +284,27 @@ def traffic_sessions_from_parsed(parsed_traffic: DataFrame, devices: DataFrame,
     return sessions.where(F.col("date").between(F.lit(first), F.lit(last)))
 
 
+def sessions_across(parsed_rows: DataFrame, wins: DataFrame, page_hits: DataFrame, chunk: Column) -> DataFrame:
+    """Ids of sessions whose auctions, winning bids and page views arrived in more than one chunk.
+
+    ``chunk`` numbers the chunk of a row by its ``partition_date``.  Every other session can be built from
+    the rows of its one chunk alone.  Only ids and chunk numbers are shuffled.
+    """
+
+    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+        ends = rows.groupBy(*keys).agg(F.min("chunk").alias("_first"), F.max("chunk").alias("_last"))
+        return ends.where(F.col("_first") < F.col("_last")).select(*keys)
+
+    visits = parsed_rows.select("fs_session_id", chunk.alias("chunk")).unionByName(
+        page_hits.select(F.col("session_id").alias("fs_session_id"), chunk.alias("chunk")))
+    auctions = parsed_rows.where(F.col("is_experiment"))
+    bids = auctions.select("fs_auction_id", "placement_id", chunk.alias("chunk")).unionByName(
+        wins.select(F.col("auction_id").alias("fs_auction_id"), "placement_id", chunk.alias("chunk")))
+    won_apart = auctions.join(spread(bids, "fs_auction_id", "placement_id"), ["fs_auction_id", "placement_id"], "left_semi")
+    ids = spread(visits, "fs_session_id").unionByName(won_apart.select("fs_session_id"))
+    return ids.where(F.col("fs_session_id").isNotNull()).distinct()
+
+
 def count_traffic(sessions: DataFrame) -> DataFrame:
     """Traffic sessions per date and cohort."""
     return sessions.groupBy("country_code", "domain", "rtt_category", "device_category", "date").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +21,18 @@ from stackrank.operators import consolidation as cons
 from stackrank.operators import diagnostics as diag
 from stackrank.operators import ranking as rk
 from stackrank.operators import revenue as rev
-from stackrank.operators import sessions as ses
 from stackrank.operators.hierarchy import COHORT_DIMS, level_moments
 from stackrank.plans.params import FactWindow, Thresholds
 from stackrank.plans.queries import (
     SAMPLE_BIDDER_COUNT, SAMPLE_CONFIG, SAMPLE_EVAL, SAMPLE_WINDOW, strategy_name,
 )
-from stackrank.plans.study import StagedStudy, StoredFactsStudy, Study
+from stackrank.plans.backfill import FACT_COLUMNS, ChunkedSessions, date_chunks
+from stackrank.plans.study import StoredFactsStudy, Study
 from stackrank.sources.sinks import (
-    Workspace, append_table, code_state, export_csv, input_state, read_table, replace_partitions, tag, try_read,
+    Workspace, append_table, code_state, export_csv, input_state, side_by_side, tag, try_read,
 )
 from stackrank.sources.snapshots import DatedTables
-from stackrank.sources.tables import TABLE_NAMES, EventSources
+from stackrank.sources.tables import TABLE_NAMES
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
@@ -41,23 +41,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("chunk_last", T.DateType()),
 ])
 
-FACT_COLUMNS = ("date", "bidder", "status", "country_code", "domain", "device_category", "rtt_category",
-                "session_count", "revenue", "revenue_sq", "wins")
-
-
-def date_chunks(first: dt.date, last: dt.date, chunk_days: int = 5, min_days_to_chunk: int = 10):
-    """Consecutive [a, b] date chunks covering [first, last]; the last one is clipped."""
-    days = (last - first).days + 1
-    if days < min_days_to_chunk:
-        return [(first, last)]
-    out = []
-    a = first
-    while a <= last:
-        b = min(a + dt.timedelta(days=chunk_days - 1), last)
-        out.append((a, b))
-        a = b + dt.timedelta(days=1)
-    return out
-
 
 class DailyStore(DatedTables):
     """Stored daily tables (sessions, facts, traffic and derived configs), with a log of a backfill's finished steps."""
@@ -82,68 +65,49 @@ def _store(spark, tables_dir, store_dir):
 
 def backfill_daily_tables(spark: SparkSession, tables_dir: str, last_date: dt.date = SAMPLE_WINDOW.processing_date,
                           days: int = SAMPLE_WINDOW.back_start, chunk_days: int = 5, join_kind: str = "inner",
-                          store_dir: str | None = None) -> DataFrame:
+                          store_dir: str | None = None, chunks_at_once: int = 4) -> DataFrame:
     """Build sessions, facts and traffic for [L - D, L - 1] in restartable chunks.
 
-    Stage 1 parses the window's raw partitions chunk by chunk into compact
-    staged copies (tags extracted, domains resolved), committing each chunk.
-    Stage 2 runs the one-pass session logic over the staged copies -- so a
-    session crossing a chunk edge is still counted once, on its first date --
-    and writes facts and traffic in date chunks, each committed.  A restart
-    skips every committed chunk.
+    Every step below is done and committed chunk by chunk; a restart skips the committed ones.
+
+    1. Parse the auctions that arrived in the chunk.
+    2. Build the sessions whose events all arrived in the chunk.  One more step builds those whose
+       events arrived in several chunks, so that each session counts once, on its first date, however late its events.
+    3. Publish sessions, facts and traffic of the chunk's dates together; also again where another job
+       has replaced one of these dates since.
     """
     window = FactWindow(last_date, days, 1)
     store = _store(spark, tables_dir, store_dir)
-    src = EventSources(spark, tables_dir)
-    state = input_state(spark, tables_dir, TABLE_NAMES)
-    run = f"backfill_{window.key}_{join_kind}_{state}"  # changed input starts a new run
+    run = f"backfill_{window.key}_{chunk_days}_{join_kind}_{input_state(spark, tables_dir, TABLE_NAMES)}_{code_state()}"
+    build = ChunkedSessions(spark, tables_dir, window, date_chunks(window.first, window.last, chunk_days),
+                            store.path(run), join_kind)
     done = store.committed(run)
-    chunks = date_chunks(window.first, window.last, chunk_days)
-
-    staged = {"auctions": None, "wins": None, "hits": None}
-    for i, (a, b) in enumerate(chunks):
-        scan_b = window.scan_last if i == len(chunks) - 1 else b
-        parts = {
-            "auctions": ses.parse_auction_rows(src.auctions(a, scan_b), src.lookup("domain_suffixes")),
-            "wins": src.wins(a, scan_b),
-            "hits": src.page_hits(a, scan_b),
-        }
-        if ("stage", a, b) not in done:
-            for name, df in parts.items():
-                replace_partitions(df, store.path(f"{run}/staged_{name}"), ["partition_date"])
-            store.commit(run, "stage", a, b)
-        for name, df in parts.items():
-            staged[name] = df
-    staged = {
-        name: read_table(spark, store.path(f"{run}/staged_{name}"), like=like) for name, like in staged.items()
-    }
-    study = StagedStudy(spark, tables_dir, window, staged["auctions"], staged["wins"], staged["hits"],
-                        work_dir=store.path(f"{run}/work"), join_kind=join_kind)
-
-    sessions_like = study.sessions()
-    if ("sessions", window.first, window.last) not in done:
-        store.publish({f"sessions_{join_kind}": sessions_like}, window.first, window.last)
-        store.commit(run, "sessions", window.first, window.last)
-    stored_sessions = store.read(f"sessions_{join_kind}", sessions_like.schema, window.first, window.last)
-    traffic_sessions = study.ws.materialize(
-        "traffic_sessions", window.key,
-        study.traffic_sessions, ["date"],
-    )
-    pos, st = src.lookup("bidder_positions"), src.lookup("mask_statuses")
-    for a, b in chunks:
-        in_chunk = F.col("date").between(F.lit(a), F.lit(b))
-        if ("facts", a, b) not in done:
-            facts = ses.bidder_day_facts(ses.session_bidder_statuses(stored_sessions.where(in_chunk), pos, st))
-            store.publish({f"facts_{join_kind}": facts.select(*FACT_COLUMNS)}, a, b)
-            store.commit(run, "facts", a, b)
-        if ("traffic", a, b) not in done:
-            traffic = (
-                traffic_sessions.where(in_chunk)
-                .groupBy("country_code", "domain", "rtt_category", "device_category", "date")
-                .agg(F.count(F.lit(1)).alias("session_count"))
-            )
-            store.publish({"traffic": traffic}, a, b)
-            store.commit(run, "traffic", a, b)
+
+    def each_chunk(step: str, work) -> None:
+        todo = [(i, a, b) for i, (a, b) in enumerate(build.chunks) if (step, a, b) not in done]
+        for (_, a, b), _ in zip(todo, side_by_side([partial(work, i) for i, _, _ in todo], chunks_at_once)):
+            store.commit(run, step, a, b)
+
+    def once(step: str, work) -> None:
+        if (step, window.first, window.last) not in done:
+            work()
+            store.commit(run, step, window.first, window.last)
+
+    each_chunk("parse", build.parse)
+    if len(build.chunks) > 1:
+        once("find across", build.find_across)
+        once("build across", build.sessions_across)
+    each_chunk("build", build.sessions_within)
+    current = store.publications(f"facts_{join_kind}")
+
+    def is_current(a: dt.date, b: dt.date) -> bool:
+        numbers = {number for day, (number, _) in current.items() if a <= day <= b}
+        return len(numbers) == 1 and (f"publish {numbers.pop()}", a, b) in done
+
+    todo = [(a, b) for a, b in build.chunks if not is_current(a, b)]
+    publish = [lambda a=a, b=b: store.publish(build.daily_tables(a, b), a, b) for a, b in todo]
+    for (a, b), number in zip(todo, side_by_side(publish, chunks_at_once)):
+        store.commit(run, f"publish {number}", a, b)
     return store.read(f"facts_{join_kind}", fact_schema(), window.first, window.last)
 
 

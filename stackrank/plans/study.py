@@ -308,28 +308,6 @@ class Study:
         return self.ws.materialize("periodic_configs", key, build, ["config_level"])
 
 
-class StagedStudy(Study):
-    """A study whose raw inputs come from staged, already parsed copies of the window."""
-
-    def __init__(self, spark, tables_dir, window, staged_auctions: DataFrame, staged_wins: DataFrame,
-                 staged_hits: DataFrame, work_dir=None, join_kind="inner"):
-        super().__init__(spark, tables_dir, window, work_dir=work_dir, join_kind=join_kind)
-        self._auctions, self._wins, self._hits = staged_auctions, staged_wins, staged_hits
-
-    def _in_scan(self, df: DataFrame) -> DataFrame:
-        w = self.window
-        return df.where(F.col("partition_date").between(F.lit(w.first), F.lit(w.scan_last)))
-
-    def parsed_rows(self) -> DataFrame:
-        return self._in_scan(self._auctions)
-
-    def wins_window(self) -> DataFrame:
-        return self._in_scan(self._wins)
-
-    def hits_window(self) -> DataFrame:
-        return self._in_scan(self._hits)
-
-
 class StoredFactsStudy(Study):
     """A study that learns configs from an already stored fact table."""
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -47,6 +49,20 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def side_by_side(works: Iterable[Callable], at_once: int = 4) -> Iterator:
+    """Run independent Spark jobs at the same time, so that small ones don't leave executors idle.
+
+    Yields their results in order.  After a failure no further job starts.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(work) for work in works]
+        try:
+            for job in running:
+                yield job.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None, schema=None) -> DataFrame:
     """Read a written table back, with the columns and types of ``like`` (or ``schema``)."""
     sch = like.schema if like is not None else schema

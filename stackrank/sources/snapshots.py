@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stackrank.sources.sinks import append_table, clustered, try_read
+from stackrank.sources.sinks import append_table, clustered, side_by_side, try_read
 
 LOG_SCHEMA = T.StructType([
     T.StructField("number", T.LongType()),
@@ -28,11 +30,12 @@ LOG_SCHEMA = T.StructType([
 
 
 class DatedTables:
-    """The tables below one folder; one publisher at a time, any number of readers."""
+    """The tables below one folder; one publisher at a time (its threads may publish side by side), any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_lock = Lock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -50,17 +53,24 @@ class DatedTables:
 
         Every table needs a column ``date`` within these dates.  Dates without rows become empty.
         """
-        number, version = self.number() + 1, f"v{uuid.uuid4().hex}"
+        version = f"v{uuid.uuid4().hex}"
         dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-        rows = []
-        for name, df in tables.items():
+
+        def write(name: str, df: DataFrame) -> set[dt.date]:
             path = f"{self.path(name)}/version={version}"
             clustered(df, ["date"]).write.partitionBy("date").parquet(path)
-            filled = {r.date for r in self.spark.read.schema(df.schema).parquet(path).select("date").distinct().collect()}
+            return {r.date for r in self.spark.read.schema(df.schema).parquet(path).select("date").distinct().collect()}
+
+        changes = []
+        written = side_by_side(partial(write, name, df) for name, df in tables.items())
+        for name, filled in zip(tables, written):
             if outside := filled - set(dates):
                 raise ValueError(f"{name} has rows of other dates, such as {min(outside)}")
-            rows += [(number, name, day, version if day in filled else None) for day in dates]
-        append_table(self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), self.path("_published"))
+            changes += [(name, day, version if day in filled else None) for day in dates]
+        with self._log_lock:
+            number = self.number() + 1
+            rows = self.spark.createDataFrame([(number, *change) for change in changes], LOG_SCHEMA)
+            append_table(rows.coalesce(1), self.path("_published"))
         return number
 
     def publications(self, name: str, at: int | None = None) -> dict[dt.date, tuple[int, str | None]]:
