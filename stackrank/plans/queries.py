@@ -11,6 +11,7 @@ production thresholds (``CONFIG_THRESHOLDS`` and ``EVAL_THRESHOLDS`` in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from stackrank.operators import diagnostics as diag
 from stackrank.operators import periodic as per
 from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
-from stackrank.operators.assignment import diff_assignments, mapped_traffic
+from stackrank.operators import stability
+from stackrank.operators.assignment import assign_daily, diff_assignments, mapped_traffic
 from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_win_rates
 from stackrank.operators.ranking import bidder_stats as rank_bidder_stats
 from stackrank.operators.reach import trailing_reach
@@ -545,3 +547,33 @@ def status_override_report(spark: SparkSession, tables_dir: str, window: FactWin
                            min_ratio: float = 0.5) -> DataFrame:
     """Periods in which a bidder won sessions although masks called it disabled."""
     return bidders.contradicted_masks(_study(spark, tables_dir, window).statuses(), min_ratio)
+
+
+def fragile_config_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                          thresholds: Thresholds = SAMPLE_CONFIG, bidder_count: int = SAMPLE_BIDDER_COUNT) -> DataFrame:
+    """Which configs hang on single lucky sessions: top-K bidders with and without every bidder's best session."""
+    study = _study(spark, tables_dir, window)
+    best = stability.best_sessions(study.statuses(), study.lookup("continents"))
+    return stability.fragile_configs(study.stats(1, thresholds), best, bidder_count)
+
+
+def build_stable_configs(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW, days_smoothing: int = 1,
+                         thresholds: Thresholds = SAMPLE_CONFIG, bidder_count: int = SAMPLE_BIDDER_COUNT,
+                         z_min: float = 2.0) -> DataFrame:
+    """Top-K configs that swap a bidder only for one that earns significantly more; stored by parameters and level."""
+    return _study(spark, tables_dir, window).stable_configs(days_smoothing, thresholds, bidder_count, z_min)
+
+
+def config_stability_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW,
+                            days_match: int = SAMPLE_LAG, days_smoothing: int = 1, thresholds: Thresholds = SAMPLE_CONFIG,
+                            bidder_count: int = SAMPLE_BIDDER_COUNT, eval_thresholds: Thresholds = SAMPLE_EVAL,
+                            z_mins: Sequence[float] = (0.0, 1.0, 2.0)) -> DataFrame:
+    """How many config changes are saved, and at what cost, by holding configs until a newcomer is significantly better."""
+    if 0 not in z_mins:
+        raise ValueError("z_mins must include 0")
+    study = _study(spark, tables_dir, window)
+    configs = {z: study.stable_configs(days_smoothing, thresholds, bidder_count, z) for z in z_mins}
+    profiles, continents = study.profiles(1, eval_thresholds), study.lookup("continents")
+    revenues = {z: rev.daily_revenue(rev.expected_revenue(assign_daily(study.traffic(), continents, c, days_match), profiles))
+                for z, c in configs.items()}
+    return stability.stability_summary(configs, revenues)

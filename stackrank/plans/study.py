@@ -22,6 +22,7 @@ from stackrank.operators import revenue as rev
 from stackrank.operators import sessions as ses
 from stackrank.operators.hierarchy import COHORT_DIMS, DAILY_LEVELS, level_moments
 from stackrank.operators.reach import daily_reach_sketches
+from stackrank.operators.stability import stable_configs
 from stackrank.functions.domains import host_domains
 from stackrank.plans.params import CONFIG_THRESHOLDS, DEFAULT_BIDDER_COUNT, EVAL_THRESHOLDS, FactWindow, Thresholds
 from stackrank.sources.sinks import Workspace, input_state
@@ -167,6 +168,14 @@ class Study:
             lambda: rk.top_k_configs(self.stats(days_smoothing, thresholds), bidder_count), ["config_level"],
         )
 
+    def stable_configs(self, days_smoothing: int = 1, thresholds: Thresholds = CONFIG_THRESHOLDS,
+                       bidder_count: int = DEFAULT_BIDDER_COUNT, z_min: float = 2.0) -> DataFrame:
+        key = f"{self.wkey}_N{days_smoothing}_{thresholds.key}_K{bidder_count}_z{float(z_min)}"
+        return self.ws.materialize(
+            "stable_configs", key,
+            lambda: stable_configs(self.stats(days_smoothing, thresholds), bidder_count, z_min), ["config_level"],
+        )
+
     def config_strings(self, days_smoothing: int = 1, thresholds: Thresholds = CONFIG_THRESHOLDS,
                        bidder_count: int = DEFAULT_BIDDER_COUNT) -> DataFrame:
         key = f"{self.wkey}_N{days_smoothing}_{thresholds.key}_K{bidder_count}"
