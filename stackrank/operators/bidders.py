@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackrank.functions.stats import rps_columns
 from stackrank.operators.hierarchy import COHORT_DIMS, eligible_facts, with_continent
 from stackrank.operators.revenue import attach_profiles
+from stackrank.operators.sessions import SESSION_KEYS
 
 
 def bidder_removal(assignments: DataFrame, profiles: DataFrame, bidder_count: int) -> DataFrame:
@@ -76,3 +78,31 @@ def contradicted_masks(statuses: DataFrame, min_ratio: float = 0.5) -> DataFrame
     runs = found.withColumn("_run", F.date_sub("date", place)).groupBy("bidder", "_run")
     names = ("disabled_sessions", "disabled_wins", "client_sessions", "client_wins", "overridden_sessions")
     return runs.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), *[F.sum(c).alias(c) for c in names]).drop("_run")
+
+
+def bidder_interactions(statuses: DataFrame, continents: DataFrame) -> DataFrame:
+    """What each bidder earns per thousand sessions that also call a certain other bidder, and in those that don't.
+
+    Sessions are first summed by continent, called bidders and winner, which leaves few rows to pair.
+    """
+    calls = eligible_facts(statuses).groupBy("date", *SESSION_KEYS, "revenue").agg(F.array_sort(F.collect_set("bidder")).alias("called"))
+    earned = [F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"), F.sum(F.col("revenue") * F.col("revenue")).alias("revenue_sq")]
+    sets = with_continent(calls, continents).groupBy("geo_continent", "called", "winning_bidder").agg(*earned)
+    everyone = sets.select(F.explode("called").alias("bidder")).agg(F.collect_set("bidder")).scalar()
+    level = lambda number, continent: F.struct(F.lit(number).alias("config_level"), continent.alias("geo_continent"))
+    levels = F.array(level(0, F.lit(None).cast("string")), level(1, F.col("geo_continent")))
+    one = sets.withColumn("level", F.explode(levels)).select("level.*", "called", "winning_bidder", "n", "revenue", "revenue_sq", F.explode("called").alias("bidder"))
+    one = one.where((F.col("config_level") == 0) | (F.length("geo_continent") > 0))
+    pairs = one.withColumn("other_bidder", F.explode(everyone)).where(F.col("other_bidder") != F.col("bidder"))
+    together, won = F.array_contains("called", F.col("other_bidder")), F.col("bidder").eqNullSafe(F.col("winning_bidder"))
+
+    def sums(kind: str, rows: Column) -> list[Column]:
+        return [F.sum(F.when(rows, F.col("n")).otherwise(0)).alias(f"sessions_{kind}"),
+                *[F.sum(F.when(rows & won, F.col(c)).otherwise(0.0)).alias(f"{c}_{kind}") for c in ("revenue", "revenue_sq")]]
+
+    out = pairs.groupBy("config_level", "geo_continent", "bidder", "other_bidder").agg(*sums("with", together), *sums("without", ~together))
+    out = out.where((F.col("sessions_with") > 0) & (F.col("sessions_without") > 0))
+    a, b = (rps_columns(*[F.col(f"{c}_{kind}") for c in ("sessions", "revenue", "revenue_sq")]) for kind in ("with", "without"))
+    noise = F.sqrt(a["rps_std"] * a["rps_std"] + b["rps_std"] * b["rps_std"])
+    return out.select("config_level", "geo_continent", "bidder", "other_bidder", "sessions_with", "sessions_without",
+                      a["rps"].alias("rps_with"), b["rps"].alias("rps_without"), F.round(F.try_divide(a["rps"] - b["rps"], noise), 6).alias("z_score"))

@@ -577,3 +577,9 @@ def config_stability_report(spark: SparkSession, tables_dir: str, window: FactWi
     revenues = {z: rev.daily_revenue(rev.expected_revenue(assign_daily(study.traffic(), continents, c, days_match), profiles))
                 for z, c in configs.items()}
     return stability.stability_summary(configs, revenues)
+
+
+def bidder_interaction_report(spark: SparkSession, tables_dir: str, window: FactWindow = SAMPLE_WINDOW) -> DataFrame:
+    """Whether a bidder earns less when a certain other bidder is called too, which backtests assume it doesn't."""
+    study = _study(spark, tables_dir, window)
+    return bidders.bidder_interactions(study.statuses(), study.lookup("continents"))

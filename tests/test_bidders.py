@@ -79,3 +79,20 @@ def test_reported_periods_neither_overlap_nor_touch(spark, data_root):
     rows = sorted(q.status_override_report(spark, os.path.join(data_root, "sf0.01")).collect(), key=lambda r: (r.bidder, r.first_date))
     assert rows and all(r.overridden_sessions <= r.disabled_sessions for r in rows)
     assert all(a.bidder != b.bidder or (b.first_date - a.last_date).days > 1 for a, b in zip(rows, rows[1:]))
+
+
+def test_a_bidder_that_earns_less_beside_another(spark):
+    def session(number, country, winner, revenue, called):
+        return [(D(2024, 9, 1), country, "a.de", "mask", str(number), winner, "fast", "mobile", revenue, b, "client") for b in called]
+
+    rows = [*session(1, "DE", "A", 2.0, "AB"), *session(2, "DE", "B", 5.0, "AB"), *session(3, "DE", "A", 4.0, "A"),
+            *session(4, "XX", "A", 6.0, "A"), *session(5, "XX", None, 0.0, "B")]
+    statuses = spark.createDataFrame(rows, "date date, country_code string, domain string, fs_clientservermask string, fs_session_id string, "
+                                     "winning_bidder string, rtt_category string, device_category string, revenue double, bidder string, status string")
+    continents = spark.createDataFrame([("DE", "EU")], "geo_country string, geo_continent string")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in bidders.bidder_interactions(statuses, continents).collect()}
+    # A earns 2 and 0 beside B, 4 and 6 without it; standard errors are 1000 / sqrt(2) each.
+    assert got == {
+        (0, None, "A", "B"): (2, 2, 1000.0, 5000.0, -4.0), (0, None, "B", "A"): (2, 1, 2500.0, 0.0, 1.414214),
+        (1, "EU", "A", "B"): (2, 1, 1000.0, 4000.0, -4.242641),
+    }
