@@ -83,3 +83,26 @@ def test_large_levels_take_few_joins(spark, cohorts, kind, joins):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("SortMergeJoin") == joins
     assert plan.count("Exchange") <= 2 * joins  # one for each side
+
+
+@pytest.mark.parametrize("kind, merged", [("daily", 1), ("profiles", 2), ("attached", 1)])
+def test_tables_that_grow_with_domains_are_never_broadcast(spark, cohorts, scratch, kind, merged):
+    """Small files can hold a table that is large in memory."""
+    entries = [(*k, [(v[0], 1.5, 1)]) for k, v in table_of(cohorts, DAILY_LEVELS).items()]
+    schema = f"config_level int, {SCHEMA}, bidder_rps array<struct<bidder string, rps double, rn int>>"
+    spark.createDataFrame(entries, schema).write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    rows = spark.createDataFrame(cohorts, SCHEMA).withColumn("date_config", asg.F.col("date"))
+    out = {"daily": lambda: asg.lookup_daily(rows, table.withColumnRenamed("bidder_rps", "bidders")),
+           "profiles": lambda: rev.attach_profiles(rows, table), "attached": lambda: rev.with_profiles(rows, table)}[kind]()
+    assert out._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == merged
+
+
+def test_periodic_configs_leave_traffic_where_it_is(spark, cohorts):
+    """Their number has a fixed bound, whatever Spark believes of the table's size."""
+    schema = SCHEMA.replace("date date", "period_start date")
+    configs = spark.createDataFrame([(*k, v) for k, v in table_of(cohorts, asg.MONTH_LEVELS).items()], f"config_level int, {schema}, bidders array<string>")
+    traffic = spark.createDataFrame([], f"{SCHEMA}, session_count long").drop("geo_continent")
+    continents = asg.F.broadcast(spark.createDataFrame([("US", "NA")], "geo_country string, geo_continent string"))
+    plan = asg.assign_periodic(traffic, continents, configs, "month")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 0
