@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stackrank.plans import jobs
 from stackrank.plans import queries as q
 from stackrank.plans.params import Thresholds
-from stackrank.sources.sinks import Workspace
+from stackrank.sources.sinks import Workspace, side_by_side
 from stackrank.sources.snapshots import DatedTables
 from stackrank.sources.tables import TABLE_NAMES
 from stackrank.streaming import facts as streaming
@@ -104,3 +104,15 @@ def test_missing_tags_count_as_none_without_ansi_mode(spark):
         assert row.select(prefix_count("kvps", ("a",)).alias("n")).first().n == 0
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_a_stage_that_two_threads_want_is_built_once(spark, scratch):
+    ws, built = Workspace(spark, scratch), []
+
+    def build():
+        built.append(1)
+        return spark.range(3)
+
+    tables = list(side_by_side([lambda: ws.materialize("numbers", "three", build)] * 2))
+    assert [t.count() for t in tables] == [3, 3]
+    assert len(built) == 1
