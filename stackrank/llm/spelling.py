@@ -23,8 +23,8 @@ from stackrank.llm.pieces import small_batches
 
 #: Letters of the words: Latin with Western European accents.
 LETTERS = "A-Za-zÀ-ÿ"
-#: Different words that a worker counts before it hands them on, which bounds its memory.
-COUNTED_WORDS = 500_000
+#: Different words that a worker counts before it hands them on, which bounds its memory. Spark adds up the counts before it moves them.
+COUNTED_WORDS = 50_000
 #: Nodes that one task may number.
 TASK_NODES = 2**42
 
