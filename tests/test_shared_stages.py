@@ -5,7 +5,7 @@ import pytest
 from stackrank.sources.sinks import clustered
 
 
-@pytest.mark.parametrize("column", ["config_level"])
+@pytest.mark.parametrize("column", ["config_level", "days_match"])
 def test_tables_by_a_few_values_are_written_where_they_are(spark, column):
     rows = spark.range(9).selectExpr("int(id % 3) AS few", "current_date() AS date").withColumnRenamed("few", column)
     assert clustered(rows, [column]) is rows
