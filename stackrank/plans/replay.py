@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackrank.operators import assignment as asg
@@ -17,25 +17,33 @@ from stackrank.plans.study import StoredFactsStudy, Study
 from stackrank.sources.snapshots import DatedTables
 
 
-def _as_seen(rows: DataFrame, ids: tuple[str, ...], first: dt.date, last: dt.date) -> DataFrame:
-    """Each row once for every day whose job reads it, with the day put before its ids.
+def _reading_days(partition_date: str) -> Column:
+    """The days whose jobs read a row: a job reads the partitions of its day and the next."""
+    return F.array(F.col(partition_date), F.date_sub(partition_date, 1))
 
-    The job of a day reads the partitions of that day and the next.  As ids of
-    different days never match, one pass over all rows does the work of all days apart.
+
+def _as_seen(rows: DataFrame, days: Column, session: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Each row once for every one of its days, with the day put before its session id.
+
+    As ids of different days never match, one pass over all rows does the work of all days apart.
     """
-    days = F.explode(F.array(F.col("partition_date"), F.date_sub("partition_date", 1)))
-    seen = rows.withColumn("_day", days).where(F.col("_day").between(F.lit(first), F.lit(last)))
-    return seen.withColumns({c: F.concat(F.col("_day").cast("string"), F.lit("|"), F.col(c)) for c in ids}).drop("_day")
+    seen = rows.withColumn("_day", F.explode(days)).where(F.col("_day").between(F.lit(first), F.lit(last)))
+    return seen.withColumn(session, F.concat(F.col("_day").cast("string"), F.lit("|"), F.col(session))).drop("_day")
 
 
 def facts_as_published(study: Study, first: dt.date, last: dt.date) -> DataFrame:
-    """Bidder-day facts of the dates ``first`` to ``last``, each from the events that its own daily job could read."""
+    """Bidder-day facts of the dates ``first`` to ``last``, each from the events that its own daily job could read.
+
+    Auctions meet their winning bids once, not once a day; a pair counts on the days whose jobs read both.
+    """
     parsed = study.parsed_rows().where("is_experiment").withColumn("fs_session_id", F.coalesce("fs_session_id", F.lit("\0")))
-    auctions = ses.select_mode(_as_seen(parsed, ("fs_auction_id", "fs_session_id"), first, last), "experiment")
-    wins = _as_seen(study.wins_window(), ("auction_id",), first, last)
-    hits = _as_seen(study.hits_window(), ("session_id",), first, last)
+    auctions = parsed.where(F.col("fs_testgroup") == ses.EXPERIMENT_GROUP).drop("fs_testgroup", "is_experiment", "is_traffic")
+    wins = study.wins_window().withColumnRenamed("partition_date", "win_partition")
+    both = F.array_intersect(_reading_days("partition_date"), _reading_days("win_partition"))
+    paired = _as_seen(ses.join_wins(auctions, wins, carry=["win_partition"]), both, "fs_session_id", first, last)
+    hits = _as_seen(study.hits_window(), _reading_days("partition_date"), "session_id", first, last)
     devices = ses.session_devices(hits, study.lookup("device_rules"))
-    sessions = ses.session_revenue(auctions, wins, devices, study.lookup("rtt_bands"), first, last)
+    sessions = ses.paired_revenue(paired, devices, study.lookup("rtt_bands"), first, last)
     own = sessions.where(F.substring("fs_session_id", 1, 10) == F.col("date").cast("string"))
     statuses = ses.session_bidder_statuses(own, study.lookup("bidder_positions"), study.lookup("mask_statuses"))
     return ses.bidder_day_facts(statuses).select(*FACT_COLUMNS)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from stackrank.operators import sessions
 from stackrank.plans import replay
 from stackrank.plans.jobs import FACT_COLUMNS
 from stackrank.plans.params import FactWindow
@@ -32,3 +33,10 @@ def test_report_covers_both_series_and_reuses_days(spark, data_root, scratch, mo
     assert report(LAST) and computed == [(FIRST, LAST)]
     report(LAST + dt.timedelta(days=1))
     assert computed[1:] == [(LAST + dt.timedelta(days=1),) * 2]
+
+
+def test_auctions_meet_their_bids_once_for_all_days(spark, data_root, scratch, monkeypatch):
+    study, met, join = Study(spark, os.path.join(data_root, "sf0.001"), FactWindow.between(FIRST, LAST), work_dir=scratch), [], sessions.join_wins
+    monkeypatch.setattr(sessions, "join_wins", lambda auctions, *more, **named: met.append(auctions.count()) or join(auctions, *more, **named))
+    replay.facts_as_published(study, FIRST, LAST)
+    assert met == [study.parsed("experiment").where("fs_testgroup = 'experiment'").count()]
