@@ -83,6 +83,10 @@ class SessionUpkeep:
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     def _append_bronze(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        # Written once and read per source: a batch kept in memory has tasks read whole uncompressed blocks for each source.
+        arrived = self.path(f"arrived/batch_id={batch_id}")
+        batch.write.mode("overwrite").option("compression", "zstd").partitionBy("_source").parquet(arrived)
+        batch = read_table(self.spark, arrived, like=batch)
         new = {}
         for name in self.sources:
             cols = _schema(self.spark, RAW_SCHEMAS[name]).fieldNames()
@@ -143,9 +147,7 @@ class SessionUpkeep:
 
     # -- one micro-batch -------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         new = self._append_bronze(batch, batch_id)
-        batch.unpersist()
         scratch = self.path(f"scratch/batch_id={batch_id}")
         ready = try_read(self.spark, f"{scratch}/ready", READY_SCHEMA)
         if ready is None:

@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from stackrank.plans import queries as q
 from stackrank.plans.params import FactWindow
@@ -63,3 +64,14 @@ def test_streams_over_empty_tables_keep_an_empty_table(spark, data_root, scratch
         (rows.limit(0) if name in RAW_SCHEMAS else rows).write.parquet(f"{scratch}/tables/{name}.parquet")
     for job in (streaming.streaming_bidder_day_facts, streaming.streaming_daily_cohort_traffic):
         assert job(spark, f"{scratch}/tables", work_dir=f"{scratch}/{job.__name__}").count() == 0
+
+
+def test_arrived_rows_are_not_kept_in_memory(spark, data_root, scratch, monkeypatch):
+    src = os.path.join(data_root, "sf0.001")
+    job = streaming.SessionUpkeep(spark, src, scratch, "facts")
+    parts = [spark.read.schema(RAW_SCHEMAS[n]).parquet(f"{src}/{n}.parquet").withColumn("_source", F.lit(n)) for n in job.sources]
+    batch, kept = parts[0].unionByName(parts[1], True).unionByName(parts[2], True), []
+    monkeypatch.setattr(type(batch), "persist", lambda self, *level: kept.append(self) or self)
+    job.process(batch, 0)
+    assert not kept
+    assert job.bronze("bid_wins").count() == parts[1].count() > 0
